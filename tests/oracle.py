@@ -1,0 +1,63 @@
+"""Run reference SQL on DuckDB and compare results with Spark as multisets."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame, Row
+
+TABLES = ("bookings", "booking_arrivals", "hotel_messages")
+
+
+def duckdb_rows(sql: str, tables_dir: Path | str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        p = Path(tables_dir) / f"{t}.parquet"
+        if p.exists():
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, Row):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, 9)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    return v
+
+
+def normalize(rows) -> Counter:
+    return Counter(_norm(r) for r in rows)
+
+
+def assert_same_rows(df: DataFrame, sql: str, tables_dir: Path | str, columns: list[str] | None = None) -> int:
+    """Assert the Spark DataFrame and the SQL return the same multiset of rows (and column names)."""
+    cols, expected = duckdb_rows(sql, tables_dir)
+    assert df.columns == cols, (df.columns, cols)
+    if columns is not None:
+        assert df.columns == columns
+    got = normalize(df.collect())
+    want = normalize(expected)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    return sum(want.values())
