@@ -38,37 +38,56 @@ def segment_report(bookings: DataFrame, climate: DataFrame, segment: str, cool_l
     raise ValueError(f"unknown segment {segment!r}")
 
 
-def start_stay_reports(
+def start_segment_report(
     spark: SparkSession,
     bookings_path: str,
-    hotel_messages: DataFrame,
-    output_dir: str,
-    checkpoint_dir: str,
+    climate: DataFrame,
+    segment: str,
+    output_path: str,
+    checkpoint: str,
     fmt: str = "avro",
     output_mode: str = "complete",
     cool_limit: float = COOL_LIMIT_CELSIUS,
     trigger: dict | None = AVAILABLE_NOW,
     max_files_per_trigger: int | None = None,
-) -> dict[str, StreamingQuery]:
-    """Start one streaming query per segment writing ``<output_dir>/<segment>``.
+) -> StreamingQuery:
+    """Start the streaming report of one segment, replacing ``output_path`` after each batch.
 
     ``output_mode="complete"`` rewrites the full report after each batch;
     ``"update"`` writes only the hotels each batch changed, so the folder
     keeps just the last batch's hotels.
     """
+    bookings = read_bookings_stream(spark, bookings_path, fmt, max_files_per_trigger)
+    report = segment_report(bookings, climate, segment, cool_limit)
+    return replace_each_batch(report, output_path, checkpoint, output_mode=output_mode, trigger=trigger)
+
+
+def start_stay_reports(
+    spark: SparkSession,
+    bookings_path: str,
+    hotel_messages: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    **options,
+) -> dict[str, StreamingQuery]:
+    """Start one streaming query per segment writing ``<output_dir>/<segment>``.
+
+    The climate is decoded once from the bounded topic read and shared by
+    both queries.  ``options`` are those of :func:`start_segment_report`.
+    """
     climate = climate_from_messages(hotel_messages)
-    queries = {}
-    for segment in SEGMENTS:
-        bookings = read_bookings_stream(spark, bookings_path, fmt, max_files_per_trigger)
-        report = segment_report(bookings, climate, segment, cool_limit)
-        queries[segment] = replace_each_batch(
-            report,
+    return {
+        segment: start_segment_report(
+            spark,
+            bookings_path,
+            climate,
+            segment,
             f"{output_dir}/{segment}",
             f"{checkpoint_dir}/{segment}",
-            output_mode=output_mode,
-            trigger=trigger,
+            **options,
         )
-    return queries
+        for segment in SEGMENTS
+    }
 
 
 def run_stay_reports(

@@ -121,10 +121,28 @@ def print_each_batch(
     output_mode: str = "update",
     trigger: dict | None = AVAILABLE_NOW,
     name: str | None = None,
+    record_path: str | None = None,
 ) -> StreamingQuery:
-    """Print the rows each micro-batch changes to the console, at most ``num_rows`` per batch."""
-    w = _writer(df, checkpoint, output_mode, trigger, name)
-    return w.format("console").option("numRows", num_rows).option("truncate", "false").start()
+    """Print the rows each micro-batch changes to the console, at most ``num_rows`` per batch.
+
+    Only ``num_rows`` rows of a batch ever reach the driver.  With
+    ``record_path`` the printed rows are also kept, per batch, in
+    ``batch_id=N`` folders, so what was shown can be audited later.
+    """
+    if record_path is None:
+        w = _writer(df, checkpoint, output_mode, trigger, name)
+        return w.format("console").option("numRows", num_rows).option("truncate", "false").start()
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        shown = batch.limit(num_rows).persist()
+        try:
+            print(f"Batch: {batch_id}")
+            shown.show(num_rows, truncate=False)
+            shown.write.mode("overwrite").parquet(f"{record_path}/batch_id={batch_id}")
+        finally:
+            shown.unpersist()
+
+    return _writer(df, checkpoint, output_mode, trigger, name).foreachBatch(show).start()
 
 
 def drain(query: StreamingQuery, stops_by_itself: bool = True) -> StreamingQuery:
