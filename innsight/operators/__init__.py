@@ -16,6 +16,7 @@ from innsight.operators.hotels import (
     hotel_climate,
     hotel_climate_fahrenheit,
     hotels_from_messages,
+    weather_coverage,
     with_integer_key,
 )
 from innsight.operators.popularity import (
@@ -42,7 +43,7 @@ from innsight.operators.reports import (
     report_no_children,
     report_with_children,
 )
-from innsight.operators.stay_report import lookup_stay_report, stay_report
+from innsight.operators.stay_report import lookup_stay_report, segment_stay_report, stay_report
 
 __all__ = [
     "attach_hotel_details",
@@ -73,10 +74,12 @@ __all__ = [
     "report_no_children",
     "report_with_children",
     "segment_stay_mix",
+    "segment_stay_report",
     "segmented_stays",
     "stay_report",
     "unknown_hotel_bookings",
     "unpopular_hotels",
+    "weather_coverage",
     "with_integer_key",
     "with_nights",
 ]

@@ -50,3 +50,28 @@ def cool_hotels(climate: DataFrame, limit: float = COOL_LIMIT_CELSIUS) -> DataFr
 def with_integer_key(climate: DataFrame, key: str = "hotel_key") -> DataFrame:
     """Add the hotel id read as an integer, the key booking hotel ids match on."""
     return climate.withColumn(key, hotel_id_as_integer("hotel_id"))
+
+
+def weather_coverage(hotels: DataFrame) -> DataFrame:
+    """Per hotel document: how many readings its mean rests on and which days they span.
+
+    ``readings`` counts array entries (0 for a NULL or empty array),
+    ``null_readings`` those with a NULL reading or temperature, and
+    ``distinct_days`` the different dates.  ``first_date`` and ``last_date``
+    are the earliest and latest dates and ``span_days`` the calendar days
+    between them, both ends included.  Computed with array functions on
+    each row, so it needs no explode and no shuffle.
+    """
+    arr = F.col("avgWeathers")
+    dates = F.transform(arr, lambda r: r["date"])
+    first, last = F.array_min(dates), F.array_max(dates)
+    bad = F.filter(arr, lambda r: r.isNull() | r["tmp_c"].isNull() | r["tmp_f"].isNull())
+    return hotels.select(
+        F.col("id").alias("hotel_id"),
+        F.coalesce(F.size(arr), F.lit(0)).alias("readings"),
+        F.coalesce(F.size(bad), F.lit(0)).alias("null_readings"),
+        F.coalesce(F.size(F.array_compact(F.array_distinct(dates))), F.lit(0)).alias("distinct_days"),
+        first.alias("first_date"),
+        last.alias("last_date"),
+        (F.datediff(last.try_cast("date"), first.try_cast("date")) + 1).alias("span_days"),
+    )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innsight.functions import most_popular_stay
+from innsight.functions import children_segment, most_popular_stay, nights, stay_type
 from innsight.schemas import ERR_DATA, SHORT_STAY, STAY_COLUMNS
 
 REPORT_COLUMNS = ["hotel_id", *STAY_COLUMNS, "most_popular_stay"]
@@ -41,3 +41,17 @@ def stay_report(stays: DataFrame, keys: Sequence[str] = ("hotel_id",)) -> DataFr
 def lookup_stay_report(report: DataFrame, labels: Sequence[str] = (ERR_DATA, SHORT_STAY)) -> DataFrame:
     """Hotels whose most popular stay is one of ``labels``."""
     return report.where(F.col("most_popular_stay").isin(*labels)).select("hotel_id", "most_popular_stay")
+
+
+def segment_stay_report(bookings: DataFrame) -> DataFrame:
+    """Stay report per children segment and hotel, over raw bookings.
+
+    Bookings with no children count belong to neither segment and are
+    dropped, as are NULL hotel ids.  One row per ``(segment, hotel_id)``.
+    """
+    stays = bookings.where(F.col("srch_children_cnt").isNotNull()).select(
+        children_segment("srch_children_cnt").alias("segment"),
+        "hotel_id",
+        stay_type(nights("srch_ci", "srch_co")).alias("stay_type"),
+    )
+    return stay_report(stays, keys=("segment", "hotel_id"))

@@ -150,3 +150,11 @@ def children_unassigned_bookings(spark: SparkSession, tables_dir: str) -> DataFr
 
 def noncanonical_hotel_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.noncanonical_hotel_ids(hotel_messages_table(spark, tables_dir))
+
+
+def segment_stay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.segment_stay_report(bookings_table(spark, tables_dir))
+
+
+def hotel_weather_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.weather_coverage(ops.hotels_from_messages(hotel_messages_table(spark, tables_dir)))

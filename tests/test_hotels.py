@@ -91,3 +91,19 @@ def test_profile_keeps_unmatched_hotels(spark):
     rows = ops.hotel_stay_profile(b, climate).collect()
     by_hotel = sorted((r.hotel_id, r.days_spent, r.bookings, r.avg_weather_celsius) for r in rows)
     assert by_hotel == [(1, 11, 2, 10.0), (1, 11, 2, 30.0), (2, None, 1, None)]
+
+
+def test_weather_coverage_counts_readings_and_span(spark):
+    payloads = [
+        hotel_doc("1", [10.0, None, 12.0]),
+        '{"id": "2", "avgWeathers": []}',
+        '{"id": "3", "avgWeathers": null}',
+        '{"id": "4", "avgWeathers": [{"date": "2024-05-03", "tmp_c": 1, "tmp_f": 2},'
+        ' {"date": "2024-05-01", "tmp_c": 1, "tmp_f": 2}, {"date": "2024-05-03", "tmp_c": 1, "tmp_f": 2}, null]}',
+    ]
+    hotels = ops.hotels_from_messages(messages(spark, payloads))
+    got = {r.hotel_id: tuple(r)[1:] for r in ops.weather_coverage(hotels).collect()}
+    assert got["1"] == (3, 1, 3, "2024-05-01", "2024-05-03", 3)
+    assert got["2"] == (0, 0, 0, None, None, None)
+    assert got["3"] == (0, 0, 0, None, None, None)
+    assert got["4"] == (4, 1, 2, "2024-05-01", "2024-05-03", 3)
