@@ -38,9 +38,22 @@ def stay_report(stays: DataFrame, keys: Sequence[str] = ("hotel_id",)) -> DataFr
     )
 
 
-def lookup_stay_report(report: DataFrame, labels: Sequence[str] = (ERR_DATA, SHORT_STAY)) -> DataFrame:
-    """Hotels whose most popular stay is one of ``labels``."""
-    return report.where(F.col("most_popular_stay").isin(*labels)).select("hotel_id", "most_popular_stay")
+def lookup_stay_report(
+    report: DataFrame,
+    labels: Sequence[str] | None = (ERR_DATA, SHORT_STAY),
+    hotel_ids: Sequence[int] | None = None,
+    columns: Sequence[str] = ("hotel_id", "most_popular_stay"),
+) -> DataFrame:
+    """Report rows whose most popular stay is one of ``labels`` and, if given, whose hotel is in ``hotel_ids``.
+
+    Pass ``labels=None`` to look hotels up by id alone.
+    """
+    cond = F.lit(True)
+    if labels is not None:
+        cond = cond & F.col("most_popular_stay").isin(*labels)
+    if hotel_ids is not None:
+        cond = cond & F.col("hotel_id").isin(*hotel_ids)
+    return report.where(cond).select(*columns)
 
 
 def segment_stay_report(bookings: DataFrame) -> DataFrame:
