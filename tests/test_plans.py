@@ -3,6 +3,9 @@ and the results do not depend on ANSI mode."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from innsight.plans import tables
@@ -10,8 +13,11 @@ from innsight.plans.sql import reference_sql
 from oracle import assert_same_rows
 
 
-def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def plan_text(df, mode: str = "formatted") -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql()))
@@ -32,10 +38,9 @@ def test_totals_read_only_three_columns(spark, data_root):
 
 def test_popular_split_scans_bookings_once(spark, data_root):
     df = tables.popular_hotel_totals(spark, str(data_root / "sf0.001"))
-    df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert final.count("FileScan parquet") == 1
-    assert "Join" not in final
+    text = plan_text(df, "simple")
+    assert text.count("FileScan parquet") == 1
+    assert "Join" not in text
 
 
 def test_totals_combine_before_the_shuffle(spark, data_root):
