@@ -15,15 +15,16 @@ def hotel_total_days(bookings: DataFrame) -> DataFrame:
     Every row counts, repeated deliveries and odd stays included; NULL nights
     are skipped and a hotel with only NULL nights totals NULL.  The sum is
     combined map-side, so a hot hotel costs one row per task in the shuffle.
+    Grouping happens on the integer id and only the per-hotel result is
+    turned into text (the decimal text of an integer is unique), so no
+    string is built per booking.
     """
-    return (
-        bookings.select(
-            hotel_id_text("hotel_id").alias("hotel_id"),
-            nights("srch_ci", "srch_co").cast("bigint").alias("days_spent"),
-        )
+    totals = (
+        bookings.select("hotel_id", nights("srch_ci", "srch_co").cast("bigint").alias("days_spent"))
         .groupBy("hotel_id")
         .agg(F.sum("days_spent").alias("days_spent"))
     )
+    return totals.select(hotel_id_text("hotel_id").alias("hotel_id"), "days_spent")
 
 
 def unpopular_hotels(totals: DataFrame, threshold: int = POPULARITY_THRESHOLD) -> DataFrame:
