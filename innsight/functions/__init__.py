@@ -11,7 +11,13 @@ from innsight.functions.hotels import (
     mean_reading,
     payload_text,
 )
-from innsight.functions.stays import children_segment, has_children, most_popular_stay, stay_type
+from innsight.functions.stays import (
+    children_segment,
+    has_children,
+    most_popular_stay,
+    stay_nights_conditions,
+    stay_type,
+)
 
 __all__ = [
     "booking_date",
@@ -27,5 +33,6 @@ __all__ = [
     "most_popular_stay",
     "nights",
     "payload_text",
+    "stay_nights_conditions",
     "stay_type",
 ]

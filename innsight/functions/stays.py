@@ -9,33 +9,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from innsight.schemas import (
-    ERR_DATA,
-    EXTENDED_STAY,
-    LONG_STAY,
-    NO_CHILDREN,
-    SHORT_STAY,
-    STANDARD_STAY,
-    STAY_TIE_ORDER,
-    UNASSIGNED,
-    WITH_CHILDREN,
-)
+from innsight.schemas import ERR_DATA, NO_CHILDREN, STAY_NIGHTS, STAY_TIE_ORDER, UNASSIGNED, WITH_CHILDREN
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def stay_nights_conditions(nights: Column | str) -> dict[str, Column]:
+    """For each stay label, the condition its nights meet; ``err_data`` is every other value, NULL included."""
+    n = _col(nights)
+    conds = {label: n.between(low, high) for label, low, high in STAY_NIGHTS}
+    any_range = None
+    for c in conds.values():
+        any_range = c if any_range is None else any_range | c
+    conds[ERR_DATA] = ~F.coalesce(any_range, F.lit(False))
+    return conds
+
+
 def stay_type(nights: Column | str) -> Column:
     """Label a stay by its nights; never NULL (unknown or out-of-range stays are ``err_data``)."""
-    n = _col(nights)
-    return (
-        F.when(n == 1, F.lit(SHORT_STAY))
-        .when(n.between(2, 7), F.lit(STANDARD_STAY))
-        .when(n.between(8, 14), F.lit(EXTENDED_STAY))
-        .when(n.between(15, 28), F.lit(LONG_STAY))
-        .otherwise(F.lit(ERR_DATA))
-    )
+    expr = None
+    for label, cond in stay_nights_conditions(nights).items():
+        if label == ERR_DATA:
+            continue
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr.otherwise(F.lit(ERR_DATA))
 
 
 def has_children(children_cnt: Column | str = "srch_children_cnt") -> Column:

@@ -43,11 +43,17 @@ from innsight.operators.reports import (
     report_no_children,
     report_with_children,
 )
-from innsight.operators.stay_report import lookup_stay_report, segment_stay_report, stay_report
+from innsight.operators.stay_report import (
+    booking_stay_report,
+    lookup_stay_report,
+    segment_stay_report,
+    stay_report,
+)
 
 __all__ = [
     "attach_hotel_details",
     "booking_nights",
+    "booking_stay_report",
     "booking_stay_types",
     "children_unassigned_bookings",
     "classified_stays",

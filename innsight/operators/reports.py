@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innsight.functions import most_popular_stay, nights, stay_type
-from innsight.operators.bookings import classified_stays
+from innsight.functions import has_children, most_popular_stay, nights
 from innsight.operators.hotels import cool_hotels, hotel_climate, with_integer_key
 from innsight.operators.popularity import hotel_total_days, popular_hotel_totals
-from innsight.operators.stay_report import REPORT_COLUMNS, stay_counters, stay_report
+from innsight.operators.stay_report import REPORT_COLUMNS, booking_stay_report, nights_counters
 from innsight.schemas import COOL_LIMIT_CELSIUS, POPULARITY_THRESHOLD, STAY_COLUMNS
 
 CLIMATE_FIELDS = ["country", "city", "address", "avg_weather_celsius"]
@@ -40,7 +39,8 @@ def enriched_stay_report(
     With ``cool_limit`` set, only hotels whose mean temperature is below it
     are joined (the no-children report of the streaming job uses 20 °C).
     """
-    report = stay_report(classified_stays(bookings, with_children))
+    segment = bookings.where(has_children("srch_children_cnt") == F.lit(with_children))
+    report = booking_stay_report(segment)
     if cool_limit is not None:
         climate = cool_hotels(climate, cool_limit)
     return join_climate(report, climate)
@@ -62,12 +62,15 @@ def hotel_stay_profile(bookings: DataFrame, climate: DataFrame) -> DataFrame:
     All metrics come from a single aggregation over bookings, so the bookings
     are shuffled once; the climate is joined to the per-hotel result.
     """
-    n = nights("srch_ci", "srch_co")
     profile = (
         bookings.where(F.col("hotel_id").isNotNull())
-        .select("hotel_id", n.cast("bigint").alias("nights"), stay_type(n).alias("stay_type"))
+        .select("hotel_id", nights("srch_ci", "srch_co").alias("nights"))
         .groupBy("hotel_id")
-        .agg(F.sum("nights").alias("days_spent"), F.count(F.lit(1)).alias("bookings"), *stay_counters())
+        .agg(
+            F.sum(F.col("nights").cast("bigint")).alias("days_spent"),
+            F.count(F.lit(1)).alias("bookings"),
+            *nights_counters(),
+        )
         .select("hotel_id", "days_spent", "bookings", *STAY_COLUMNS, most_popular_stay().alias("most_popular_stay"))
     )
     return join_climate(profile, climate, how="left")

@@ -3,6 +3,10 @@
 The counters are plain additive aggregates (``count_if`` per label), so
 Spark combines them map-side before the shuffle and keeps them as ordinary
 streaming aggregation state; one function serves batch and streaming input.
+
+``stay_report`` counts already classified stays.  ``booking_stay_report``
+counts raw bookings by their nights directly, which skips building a label
+string per booking; both derive from the same night ranges.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innsight.functions import children_segment, most_popular_stay, nights, stay_type
+from innsight.functions import children_segment, most_popular_stay, nights, stay_nights_conditions
 from innsight.schemas import ERR_DATA, SHORT_STAY, STAY_COLUMNS
 
 REPORT_COLUMNS = ["hotel_id", *STAY_COLUMNS, "most_popular_stay"]
@@ -23,6 +27,27 @@ def stay_counters(label: str = "stay_type") -> list:
     return [F.count_if(F.col(label) == F.lit(s)).alias(s) for s in STAY_COLUMNS]
 
 
+def nights_counters(nights_column: str = "nights") -> list:
+    """One ``count_if`` aggregate per stay label over a nights column, named after the label."""
+    conds = stay_nights_conditions(nights_column)
+    return [F.count_if(conds[s]).alias(s) for s in STAY_COLUMNS]
+
+
+def booking_stay_report(bookings: DataFrame, keys: Sequence[str] = ("hotel_id",)) -> DataFrame:
+    """Stay report straight from bookings (``srch_ci``, ``srch_co`` and the key columns).
+
+    Same result as ``stay_report`` over the classified stays; NULL hotel ids
+    are dropped and repeated rows count again.
+    """
+    return (
+        bookings.where(F.col("hotel_id").isNotNull())
+        .select(*keys, nights("srch_ci", "srch_co").alias("nights"))
+        .groupBy(*keys)
+        .agg(*nights_counters())
+        .select(*keys, *STAY_COLUMNS, most_popular_stay().alias("most_popular_stay"))
+    )
+
+
 def stay_report(stays: DataFrame, keys: Sequence[str] = ("hotel_id",)) -> DataFrame:
     """Per key: the number of stays of each type (0 where absent) and the most popular type.
 
@@ -62,9 +87,7 @@ def segment_stay_report(bookings: DataFrame) -> DataFrame:
     Bookings with no children count belong to neither segment and are
     dropped, as are NULL hotel ids.  One row per ``(segment, hotel_id)``.
     """
-    stays = bookings.where(F.col("srch_children_cnt").isNotNull()).select(
-        children_segment("srch_children_cnt").alias("segment"),
-        "hotel_id",
-        stay_type(nights("srch_ci", "srch_co")).alias("stay_type"),
+    segmented = bookings.where(F.col("srch_children_cnt").isNotNull()).select(
+        children_segment("srch_children_cnt").alias("segment"), "hotel_id", "srch_ci", "srch_co"
     )
-    return stay_report(stays, keys=("segment", "hotel_id"))
+    return booking_stay_report(segmented, keys=("segment", "hotel_id"))

@@ -63,12 +63,12 @@ def stays_no_children(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.stay_report(ops.booking_stay_types(bookings_table(spark, tables_dir)))
+    return ops.booking_stay_report(bookings_table(spark, tables_dir))
 
 
 def stay_report_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stays = ops.classified_stays(bookings_table(spark, tables_dir), with_children=False)
-    return ops.lookup_stay_report(ops.stay_report(stays))
+    no_children = bookings_table(spark, tables_dir).where("srch_children_cnt = 0")
+    return ops.lookup_stay_report(ops.booking_stay_report(no_children))
 
 
 def segment_stay_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,6 +85,14 @@ SHORT_STAY = "short_stay"
 LONG_STAY = "long_stay"
 ERR_DATA = "err_data"
 
+# Nights (inclusive ranges) of each stay label; any other value, NULL included, is err_data.
+STAY_NIGHTS = [
+    (SHORT_STAY, 1, 1),
+    (STANDARD_STAY, 2, 7),
+    (EXTENDED_STAY, 8, 14),
+    (LONG_STAY, 15, 28),
+]
+
 # Report column order of the five counters.
 STAY_COLUMNS = [STANDARD_STAY, EXTENDED_STAY, SHORT_STAY, LONG_STAY, ERR_DATA]
 

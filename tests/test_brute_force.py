@@ -109,3 +109,18 @@ def test_against_python(spark, seed):
     lookup = {r.hotel_id for r in ops.lookup_stay_report(
         ops.stay_report(ops.booking_stay_types(df)), labels=None, hotel_ids=[1, 2]).collect()}
     assert lookup == {1, 2} & set(want_report)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_counting_by_nights_equals_counting_labels(spark, seed):
+    df = bookings(spark, generate(seed))
+    by_labels = ops.stay_report(ops.booking_stay_types(df))
+    by_nights = ops.booking_stay_report(df)
+    assert sorted(map(tuple, by_labels.collect())) == sorted(map(tuple, by_nights.collect()))
+
+    labelled = ops.segmented_stays(df).selectExpr(
+        "CASE WHEN with_children THEN 'with_children' ELSE 'no_children' END AS segment", "hotel_id", "stay_type"
+    )
+    seg_labels = ops.stay_report(labelled, keys=("segment", "hotel_id"))
+    seg_nights = ops.segment_stay_report(df)
+    assert sorted(map(tuple, seg_labels.collect())) == sorted(map(tuple, seg_nights.collect()))
