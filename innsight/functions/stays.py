@@ -37,14 +37,19 @@ def stay_type(nights: Column | str) -> Column:
     return expr.otherwise(F.lit(ERR_DATA))
 
 
+def _children_count(children_cnt: Column | str) -> Column:
+    # A count delivered as text ("2") is read as a number; unreadable text counts as missing.
+    return _col(children_cnt).try_cast("int")
+
+
 def has_children(children_cnt: Column | str = "srch_children_cnt") -> Column:
     """True when the search had children (any non-zero count, negatives included), NULL when unknown."""
-    return _col(children_cnt) != 0
+    return _children_count(children_cnt) != 0
 
 
 def children_segment(children_cnt: Column | str = "srch_children_cnt") -> Column:
     """``with_children``, ``no_children`` or ``unassigned`` (missing count)."""
-    c = _col(children_cnt)
+    c = _children_count(children_cnt)
     return (
         F.when(c.isNull(), F.lit(UNASSIGNED))
         .when(c == 0, F.lit(NO_CHILDREN))

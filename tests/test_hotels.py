@@ -107,3 +107,18 @@ def test_weather_coverage_counts_readings_and_span(spark):
     assert got["2"] == (0, 0, 0, None, None, None)
     assert got["3"] == (0, 0, 0, None, None, None)
     assert got["4"] == (4, 1, 2, "2024-05-01", "2024-05-03", 3)
+
+
+def test_popular_hotels_on_in_memory_tables(spark):
+    from innsight.plans.batch_job import popular_hotels
+
+    b = bookings(spark, [
+        (1, 1, "2024-01-01", "2024-01-11", 0),   # 10 nights
+        (2, 1, "2024-02-01", "2024-02-06", 1),   # 5 nights -> hotel 1 totals 15
+        (3, 2, "2024-01-01", "2024-01-15", 0),   # 14 nights
+        (4, 3, "2024-01-01", "2024-01-21", 0),   # 20 nights, not in the feed
+        (5, 4, "bad", "2024-01-21", 0),          # NULL total
+    ])
+    msgs = messages(spark, [hotel_doc("1", [10.0]), hotel_doc("2", [11.0]), hotel_doc("1", [10.0])])
+    rows = sorted((r.hotel_id, r.days_spent, r.id) for r in popular_hotels(b, msgs, threshold=15).collect())
+    assert rows == [("1", 15, "1"), ("3", 20, None), ("4", None, None)]

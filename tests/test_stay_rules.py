@@ -140,3 +140,18 @@ def test_booking_nights_projection(spark):
     got = [tuple(r) for r in ops.booking_nights(df).orderBy("id").collect()]
     assert got == [(9, "12", 2), (10, None, None)]
     assert ops.booking_nights(df).schema.simpleString() == "struct<id:bigint,hotel_id:string,days_spent:bigint>"
+
+
+def test_children_count_as_text(spark):
+    df = spark.createDataFrame([("0",), ("1",), ("2",), ("-1",), (None,), ("x",)], "c string")
+    got = df.select(has_children("c").alias("h"), children_segment("c").alias("s")).collect()
+    assert [r.h for r in got] == [False, True, True, True, None, None]
+    assert [r.s for r in got][:3] == ["no_children", "with_children", "with_children"]
+
+
+def test_unknown_and_null_labels_count_nowhere(spark):
+    stays = spark.createDataFrame(
+        [(1, None), (1, "mystery"), (2, "short_stay"), (2, None)], "hotel_id bigint, stay_type string"
+    )
+    report = {r.hotel_id: tuple(r)[1:] for r in ops.stay_report(stays).collect()}
+    assert report == {1: (0, 0, 0, 0, 0, "standard_stay"), 2: (0, 0, 1, 0, 0, "short_stay")}
