@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each table-folder query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each table-folder query returns.
 
 Each ``<query>.sql`` reads views named after the tables (``bookings``,
 ``booking_arrivals``, ``hotel_messages``) and is used to test the Spark
@@ -10,8 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """All reference queries by query name."""
+def expected_sql() -> dict[str, str]:
+    """All expected-result queries by query name."""
     folder = resources.files(__name__)
     return {
         entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")

@@ -1,4 +1,4 @@
-"""Run reference SQL on DuckDB and compare results with Spark as multisets."""
+"""Run expected-result SQL on DuckDB and compare results with Spark as multisets."""
 
 from __future__ import annotations
 

@@ -9,8 +9,8 @@ import io
 import pytest
 
 from innsight.plans import tables
-from innsight.plans.sql import reference_sql
-from oracle import assert_same_rows
+from innsight.plans.sql import expected_sql
+from sqlcheck import assert_same_rows
 
 
 def plan_text(df, mode: str = "formatted") -> str:
@@ -20,7 +20,7 @@ def plan_text(df, mode: str = "formatted") -> str:
     return out.getvalue()
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
+@pytest.mark.parametrize("name", sorted(expected_sql()))
 def test_no_python_evaluation(spark, data_root, name):
     text = plan_text(getattr(tables, name)(spark, str(data_root / "sf0.001")))
     assert "EvalPython" not in text and "PythonUDF" not in text
@@ -54,6 +54,6 @@ def test_same_result_with_ansi_off(spark, data_root, name):
     folder = data_root / "odd"
     spark.conf.set("spark.sql.ansi.enabled", "false")
     try:
-        assert_same_rows(getattr(tables, name)(spark, str(folder)), reference_sql()[name], folder)
+        assert_same_rows(getattr(tables, name)(spark, str(folder)), expected_sql()[name], folder)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
