@@ -15,8 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted layout: yyyy-MM-dd, optionally followed by a space and HH:mm:ss.
-BOOKING_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+# Accepted layout: yyyy-MM-dd (years 0001-9999), optionally followed by a space and HH:mm:ss.
+BOOKING_DATE_PATTERN = (
+    r"\A([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])-[0-9]{2}-[0-9]{2}"
+    r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+)
 
 
 def _col(c: Column | str) -> Column:

@@ -23,7 +23,7 @@ BROKEN = ["", "n/a", "31/12/2021", "2021-02-30", "0000-00-00", "2021-1-5", None]
 
 
 def parse(text):
-    if text is None or not DATE.fullmatch(text):
+    if text is None or not DATE.fullmatch(text) or text[:4] == "0000":  # year 0 is not a calendar year
         return None
     try:
         return dt.date.fromisoformat(text[:10])
@@ -124,3 +124,72 @@ def test_counting_by_nights_equals_counting_labels(spark, seed):
     seg_labels = ops.stay_report(labelled, keys=("segment", "hotel_id"))
     seg_nights = ops.segment_stay_report(df)
     assert sorted(map(tuple, seg_labels.collect())) == sorted(map(tuple, seg_nights.collect()))
+
+
+def near_dates(seed, n=3000):
+    rng = random.Random(seed)
+    out = []
+    for _ in range(n):
+        y, m, d = rng.choice([2021, 2024, 0, 1999, 10000]), rng.randrange(0, 14), rng.randrange(0, 33)
+        base = f"{y:04d}-{m:02d}-{d:02d}"
+        shape = rng.randrange(8)
+        if shape == 1:
+            base += f" {rng.randrange(0, 26):02d}:{rng.randrange(0, 61):02d}:{rng.randrange(0, 61):02d}"
+        elif shape == 2:
+            base = f"{y}-{m}-{d}"
+        elif shape == 3:
+            base = f"{d:02d}/{m:02d}/{y:04d}"
+        elif shape == 4:
+            base = rng.choice([" ", "", "T10:00:00", "\n", "x"]) + base
+        elif shape == 5:
+            base += rng.choice([" ", "T10:00:00", " 10:00", "\n", "Z"])
+        out.append(base)
+    return out
+
+
+@pytest.mark.parametrize("seed", [7, 8])
+def test_booking_date_against_python(spark, seed):
+    from innsight.functions import booking_date
+
+    texts = near_dates(seed)
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.d for r in df.select("i", booking_date("t").alias("d")).collect()}
+    assert got == {i: parse(t) for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("seed", [9])
+def test_mean_reading_against_python(spark, seed):
+    from innsight.functions import mean_celsius
+    from innsight.schemas import WEATHER_READING
+    from pyspark.sql import types as T
+
+    rng = random.Random(seed)
+    arrays = []
+    for _ in range(500):
+        kind = rng.randrange(6)
+        if kind == 0:
+            arrays.append(None)
+        elif kind == 1:
+            arrays.append([])
+        else:
+            arr = []
+            for j in range(rng.randrange(1, 40)):
+                if rng.random() < 0.02:
+                    arr.append(None)
+                else:
+                    c = None if rng.random() < 0.02 else round(rng.uniform(-30, 45), 1)
+                    arr.append((f"2024-01-{j % 28 + 1:02d}", c, None if c is None else c * 1.8 + 32))
+            arrays.append(arr)
+    schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("w", T.ArrayType(WEATHER_READING))])
+    df = spark.createDataFrame(list(enumerate(arrays)), schema)
+    got = {r.i: r.m for r in df.select("i", mean_celsius("w").alias("m")).collect()}
+
+    def expected(arr):
+        if not arr or any(r is None or r[1] is None for r in arr):
+            return None
+        total = 0.0
+        for r in arr:
+            total += r[1]
+        return total / len(arr)
+
+    assert got == {i: expected(a) for i, a in enumerate(arrays)}
