@@ -27,6 +27,7 @@ from innsight.operators.popularity import (
     unpopular_hotels,
 )
 from innsight.operators.quality import (
+    booking_arrival_kinds,
     conflicting_hotel_messages,
     duplicate_bookings,
     err_data_bookings,
@@ -52,6 +53,7 @@ from innsight.operators.stay_report import (
 
 __all__ = [
     "attach_hotel_details",
+    "booking_arrival_kinds",
     "booking_nights",
     "booking_stay_report",
     "booking_stay_types",

@@ -20,6 +20,15 @@ UNREADABLE_DATE = "unreadable_date"
 NON_POSITIVE = "non_positive"
 TOO_LONG = "too_long"
 
+# Kinds of rows in a later drop of booking files.
+RESEND = "resend"
+LATE = "late"
+NEW = "new"
+UNDATED = "undated"
+
+# Layout of a booking's date_time.
+BOOKED_AT_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
 # Reasons a topic record yields no usable hotel.
 EMPTY = "empty"
 MALFORMED = "malformed"
@@ -111,3 +120,34 @@ def noncanonical_hotel_ids(messages: DataFrame) -> DataFrame:
     """Feed hotel ids that are not plain integer text, with their integer reading if any."""
     ids = feed_hotel_ids(messages).distinct().select("id", hotel_id_as_integer("id").alias("as_integer"))
     return ids.where(F.col("as_integer").isNull() | (F.col("as_integer").cast("string") != F.col("id")))
+
+
+def booking_arrival_kinds(arrivals: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Classify each row of a later booking drop against the bookings already processed.
+
+    ``resend``: its id is already among the processed bookings (it counts
+    again in every report).  Otherwise ``late`` when it was booked before the
+    newest processed booking, ``new`` when not, ``undated`` when its
+    ``date_time`` is unreadable.  ``lag_days`` is how many days before that
+    newest booking a late row was booked.
+
+    The newest booking time is one scalar aggregate; re-sends are found with
+    a semi join against the distinct processed ids, so nothing is collected
+    and no pairs are formed.
+    """
+    booked_at = F.try_to_timestamp(F.col("date_time"), F.lit(BOOKED_AT_FORMAT))
+    newest = bookings.select(F.max(F.try_to_timestamp(F.col("date_time"), F.lit(BOOKED_AT_FORMAT)))).scalar()
+    seen = bookings.select("id").distinct().withColumn("resend", F.lit(True))
+    rows = (
+        arrivals.select("id", "hotel_id", "date_time", booked_at.alias("booked_at"), newest.alias("newest"))
+        .join(seen, "id", "left")
+    )
+    late = F.col("booked_at") < F.col("newest")
+    kind = (
+        F.when(F.col("resend"), F.lit(RESEND))
+        .when(F.col("booked_at").isNull(), F.lit(UNDATED))
+        .when(late, F.lit(LATE))
+        .otherwise(F.lit(NEW))
+    )
+    lag = F.when(F.col("resend").isNull() & late, F.datediff(F.to_date("newest"), F.to_date("booked_at")))
+    return rows.select("id", "hotel_id", "date_time", kind.alias("kind"), lag.alias("lag_days"))

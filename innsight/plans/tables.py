@@ -158,3 +158,8 @@ def segment_stay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hotel_weather_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.weather_coverage(ops.hotels_from_messages(hotel_messages_table(spark, tables_dir)))
+
+
+def booking_arrival_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    arrivals = bookings_table(spark, tables_dir, "booking_arrivals")
+    return ops.booking_arrival_kinds(arrivals, bookings_table(spark, tables_dir))

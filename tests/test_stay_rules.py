@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from innsight import operators as ops
 from innsight.functions import booking_date, children_segment, has_children, most_popular_stay, stay_type
 from innsight.schemas import STAY_TIE_ORDER
@@ -155,3 +157,15 @@ def test_unknown_and_null_labels_count_nowhere(spark):
     )
     report = {r.hotel_id: tuple(r)[1:] for r in ops.stay_report(stays).collect()}
     assert report == {1: (0, 0, 0, 0, 0, "standard_stay"), 2: (0, 0, 1, 0, 0, "short_stay")}
+
+
+def test_arrival_kinds(spark):
+    processed = bookings(spark, [(1, 1, None, None, 0), (2, 1, None, None, 0)]).withColumn(
+        "date_time", F.when(F.col("id") == 1, "2022-01-10 08:00:00").otherwise("2022-01-20 08:00:00"))
+    drop = bookings(spark, [(2, 1, None, None, 0), (3, 1, None, None, 0), (4, 2, None, None, 0),
+                            (5, 2, None, None, 0)])
+    drop = drop.withColumn("date_time", F.when(F.col("id") == 3, "2022-01-05 10:00:00")
+                           .when(F.col("id") == 4, "2022-01-25 10:00:00")
+                           .when(F.col("id") == 5, "n/a").otherwise("2022-01-20 08:00:00"))
+    got = {r.id: (r.kind, r.lag_days) for r in ops.booking_arrival_kinds(drop, processed).collect()}
+    assert got == {2: ("resend", None), 3: ("late", 15), 4: ("new", None), 5: ("undated", None)}
