@@ -10,6 +10,7 @@ from innsight.operators.bookings import (
     with_nights,
 )
 from innsight.operators.hotels import (
+    climate_from_messages,
     cool_hotels,
     decode_hotel_messages,
     distinct_hotels,
@@ -59,6 +60,7 @@ __all__ = [
     "booking_stay_types",
     "children_unassigned_bookings",
     "classified_stays",
+    "climate_from_messages",
     "conflicting_hotel_messages",
     "cool_hotels",
     "decode_hotel_messages",

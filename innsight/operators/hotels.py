@@ -42,6 +42,34 @@ def hotel_climate_fahrenheit(hotels: DataFrame) -> DataFrame:
     )
 
 
+def climate_from_messages(messages: DataFrame, key: str | None = None) -> DataFrame:
+    """Climate of every distinct hotel straight from topic records, decoding each payload once.
+
+    Same rows as ``hotel_climate(hotels_from_messages(messages))``.  The mean
+    (and, with ``key``, the id read as an integer) is computed while
+    de-duplicating, as a value of the group; filters on it therefore stay
+    above the de-duplication instead of being pushed below it, where they
+    would parse the JSON a second time.
+    """
+    derived = {"avg_weather_celsius": mean_celsius("avgWeathers")}
+    if key is not None:
+        derived[key] = hotel_id_as_integer("id")
+    climate = (
+        decode_hotel_messages(messages)
+        .groupBy(*HOTEL_COLUMNS)
+        .agg(*[F.any_value(expr).alias(name) for name, expr in derived.items()])
+        .select(
+            F.col("id").alias("hotel_id"),
+            "country",
+            "city",
+            "address",
+            "avg_weather_celsius",
+            *([key] if key is not None else []),
+        )
+    )
+    return climate
+
+
 def cool_hotels(climate: DataFrame, limit: float = COOL_LIMIT_CELSIUS) -> DataFrame:
     """Hotels with a mean temperature strictly below ``limit``; NULL means are out."""
     return climate.where(F.col("avg_weather_celsius") < F.lit(limit))

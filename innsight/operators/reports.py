@@ -19,11 +19,15 @@ def join_climate(report: DataFrame, climate: DataFrame, how: str = "inner") -> D
     """Attach climate to a report keyed by an integer ``hotel_id``.
 
     A hotel matches when its id text, read as an integer (leading zeros
-    allowed), equals ``hotel_id``; every matching hotel gives a row.  The
+    allowed), equals ``hotel_id``; every matching hotel gives a row.  A
+    ``hotel_key`` column already on the climate (see
+    ``climate_from_messages``) is used as that integer.  The
     climate side is one narrow row per hotel and does not grow with bookings,
     so Spark can broadcast it when its measured size allows.
     """
-    keyed = with_integer_key(climate).where(F.col("hotel_key").isNotNull()).select("hotel_key", *CLIMATE_FIELDS)
+    if "hotel_key" not in climate.columns:
+        climate = with_integer_key(climate)
+    keyed = climate.where(F.col("hotel_key").isNotNull()).select("hotel_key", *CLIMATE_FIELDS)
     joined = report.join(keyed, report["hotel_id"] == keyed["hotel_key"], how)
     return joined.select(*[report[c] for c in report.columns], *[keyed[c] for c in CLIMATE_FIELDS])
 

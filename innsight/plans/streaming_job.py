@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from innsight.operators.hotels import hotel_climate, hotels_from_messages
+from innsight.operators.hotels import climate_from_messages
 from innsight.operators.reports import ENRICHED_REPORT_COLUMNS, enriched_stay_report
 from innsight.plans.hotel_source import materialize
 from innsight.schemas import COOL_LIMIT_CELSIUS, NO_CHILDREN, WITH_CHILDREN
@@ -24,9 +24,9 @@ from innsight.streaming.sinks import AVAILABLE_NOW, drain, replace_each_batch
 SEGMENTS = (WITH_CHILDREN, NO_CHILDREN)
 
 
-def climate_from_messages(hotel_messages: DataFrame) -> DataFrame:
+def pinned_climate(hotel_messages: DataFrame) -> DataFrame:
     """Hotel climate decoded once from a bounded topic read and pinned for the run."""
-    return materialize(hotel_climate(hotels_from_messages(hotel_messages)))
+    return materialize(climate_from_messages(hotel_messages, key="hotel_key"))
 
 
 def segment_report(bookings: DataFrame, climate: DataFrame, segment: str, cool_limit: float = COOL_LIMIT_CELSIUS) -> DataFrame:
@@ -75,7 +75,7 @@ def start_stay_reports(
     The climate is decoded once from the bounded topic read and shared by
     both queries.  ``options`` are those of :func:`start_segment_report`.
     """
-    climate = climate_from_messages(hotel_messages)
+    climate = pinned_climate(hotel_messages)
     return {
         segment: start_segment_report(
             spark,

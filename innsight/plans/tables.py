@@ -25,8 +25,8 @@ def hotel_messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic_records(spark, f"{tables_dir}/hotel_messages.parquet")
 
 
-def _climate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.hotel_climate(ops.hotels_from_messages(hotel_messages_table(spark, tables_dir)))
+def _climate(spark: SparkSession, tables_dir: str, key: str | None = "hotel_key") -> DataFrame:
+    return ops.climate_from_messages(hotel_messages_table(spark, tables_dir), key=key)
 
 
 def booking_nights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def hotels_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hotel_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct hotel: id, location and mean Celsius temperature."""
-    return _climate(spark, tables_dir)
+    return _climate(spark, tables_dir, key=None)
 
 
 def hotel_climate_fahrenheit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def hotel_climate_fahrenheit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cool_hotels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct hotels with a mean temperature below 20 °C."""
-    return ops.cool_hotels(_climate(spark, tables_dir))
+    return ops.cool_hotels(_climate(spark, tables_dir, key=None))
 
 
 def report_with_children(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,3 +57,20 @@ def test_same_result_with_ansi_off(spark, data_root, name):
         assert_same_rows(getattr(tables, name)(spark, str(folder)), expected_sql()[name], folder)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+@pytest.mark.parametrize("name", ["report_no_children", "report_with_children", "hotel_stay_profile", "cool_hotels"])
+def test_hotel_json_is_parsed_once(spark, data_root, name):
+    df = getattr(tables, name)(spark, str(data_root / "sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    final = plan_text(df, "simple").split("== Initial Plan ==")[0]
+    assert final.count("from_json(") == 1 and final.count("jsonObjectKeys") == 1
+
+
+def test_climate_from_messages_equals_two_step_climate(spark, data_root):
+    from innsight import operators as ops
+
+    messages = tables.hotel_messages_table(spark, str(data_root / "odd"))
+    direct = ops.climate_from_messages(messages)
+    two_step = ops.hotel_climate(ops.hotels_from_messages(messages))
+    assert sorted(map(repr, direct.collect())) == sorted(map(repr, two_step.collect()))
