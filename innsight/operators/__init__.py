@@ -42,6 +42,7 @@ from innsight.operators.reports import (
     hotel_stay_profile,
     join_climate,
     popular_hotels_climate,
+    popular_hotels_climate_from,
     report_no_children,
     report_with_children,
 )
@@ -80,6 +81,7 @@ __all__ = [
     "noncanonical_hotel_ids",
     "popular_hotel_totals",
     "popular_hotels_climate",
+    "popular_hotels_climate_from",
     "popular_hotels_no_details",
     "report_no_children",
     "report_with_children",

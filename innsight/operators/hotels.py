@@ -23,9 +23,17 @@ def distinct_hotels(hotels: DataFrame) -> DataFrame:
     return hotels.distinct()
 
 
-def hotels_from_messages(messages: DataFrame) -> DataFrame:
-    """Decoded, de-duplicated hotels from raw topic records."""
-    return distinct_hotels(decode_hotel_messages(messages))
+def hotels_from_messages(messages: DataFrame, join_key: str | None = None) -> DataFrame:
+    """Decoded, de-duplicated hotels from raw topic records.
+
+    With ``join_key`` the id is also returned under that name, computed
+    while de-duplicating: a join on it keeps the join's NOT NULL filter above
+    the de-duplication, so the documents are decoded once.
+    """
+    hotels = decode_hotel_messages(messages)
+    if join_key is None:
+        return distinct_hotels(hotels)
+    return hotels.groupBy(*HOTEL_COLUMNS).agg(F.any_value("id").alias(join_key)).select(*HOTEL_COLUMNS, join_key)
 
 
 def hotel_climate(hotels: DataFrame) -> DataFrame:
@@ -42,18 +50,20 @@ def hotel_climate_fahrenheit(hotels: DataFrame) -> DataFrame:
     )
 
 
-def climate_from_messages(messages: DataFrame, key: str | None = None) -> DataFrame:
+def climate_from_messages(messages: DataFrame, key: str | None = None, text_key: str | None = None) -> DataFrame:
     """Climate of every distinct hotel straight from topic records, decoding each payload once.
 
     Same rows as ``hotel_climate(hotels_from_messages(messages))``.  The mean
-    (and, with ``key``, the id read as an integer) is computed while
-    de-duplicating, as a value of the group; filters on it therefore stay
-    above the de-duplication instead of being pushed below it, where they
-    would parse the JSON a second time.
+    (and, with ``key``, the id read as an integer; with ``text_key``, the id
+    text) is computed while de-duplicating, as a value of the group; filters
+    on it therefore stay above the de-duplication instead of being pushed
+    below it, where they would parse the JSON a second time.
     """
     derived = {"avg_weather_celsius": mean_celsius("avgWeathers")}
     if key is not None:
         derived[key] = hotel_id_as_integer("id")
+    if text_key is not None:
+        derived[text_key] = F.col("id")
     climate = (
         decode_hotel_messages(messages)
         .groupBy(*HOTEL_COLUMNS)
@@ -64,7 +74,7 @@ def climate_from_messages(messages: DataFrame, key: str | None = None) -> DataFr
             "city",
             "address",
             "avg_weather_celsius",
-            *([key] if key is not None else []),
+            *[k for k in (key, text_key) if k is not None],
         )
     )
     return climate

@@ -48,11 +48,15 @@ def popular_hotel_totals(totals: DataFrame, threshold: int = POPULARITY_THRESHOL
     return totals.where((d >= F.lit(threshold)) | d.isNull() | F.col("hotel_id").isNull())
 
 
-def attach_hotel_details(totals: DataFrame, hotels: DataFrame) -> DataFrame:
+def attach_hotel_details(totals: DataFrame, hotels: DataFrame, join_key: str = "id") -> DataFrame:
     """Left-join hotel columns to totals where the hotel id text equals ``hotel_id`` exactly.
 
     Unknown hotels keep NULL details; a hotel sent as several different
     documents yields one row per document.  Spark picks the join strategy
     from the measured sizes (broadcast below ``autoBroadcastJoinThreshold``).
+    ``join_key`` names the hotels' id column to join on (see
+    ``hotels_from_messages``); any column other than ``id`` is dropped after
+    the join.
     """
-    return totals.join(hotels, totals["hotel_id"] == hotels["id"], "left")
+    joined = totals.join(hotels, totals["hotel_id"] == hotels[join_key], "left")
+    return joined.drop(hotels[join_key]) if join_key != "id" else joined

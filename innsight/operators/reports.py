@@ -87,7 +87,16 @@ def popular_hotels_climate(
 
     Hotels match by exact id text; unknown hotels keep NULL climate.
     """
+    return popular_hotels_climate_from(bookings, hotel_climate(hotels), threshold=threshold, join_key="hotel_id")
+
+
+def popular_hotels_climate_from(
+    bookings: DataFrame,
+    climate: DataFrame,
+    threshold: int = POPULARITY_THRESHOLD,
+    join_key: str = "hotel_id",
+) -> DataFrame:
+    """As ``popular_hotels_climate``, from a climate table whose ``join_key`` column holds the id text."""
     totals = popular_hotel_totals(hotel_total_days(bookings), threshold)
-    climate = hotel_climate(hotels).withColumnRenamed("hotel_id", "id")
-    joined = totals.join(climate, totals["hotel_id"] == climate["id"], "left")
+    joined = totals.join(climate, totals["hotel_id"] == climate[join_key], "left")
     return joined.select(totals["hotel_id"], totals["days_spent"], *[climate[c] for c in CLIMATE_FIELDS])

@@ -27,7 +27,8 @@ def popular_hotels(
     every distinct hotel document whose id text equals it.
     """
     totals = popular_hotel_totals(hotel_total_days(bookings), threshold)
-    return attach_hotel_details(totals, hotels_from_messages(hotel_messages))
+    hotels = hotels_from_messages(hotel_messages, join_key="doc_id")
+    return attach_hotel_details(totals, hotels, join_key="doc_id")
 
 
 def popular_hotels_job(

@@ -57,7 +57,8 @@ def popular_hotel_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hotel_totals_with_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hotel total with each hotel document whose id text matches, raw readings included."""
     totals = ops.hotel_total_days(bookings_table(spark, tables_dir))
-    return ops.attach_hotel_details(totals, ops.hotels_from_messages(hotel_messages_table(spark, tables_dir)))
+    hotels = ops.hotels_from_messages(hotel_messages_table(spark, tables_dir), join_key="doc_id")
+    return ops.attach_hotel_details(totals, hotels, join_key="doc_id")
 
 
 def stays_with_children(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,8 +124,8 @@ def report_no_children(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def popular_hotels_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Popular hotel totals with location and mean temperature instead of raw readings."""
-    hotels = ops.hotels_from_messages(hotel_messages_table(spark, tables_dir))
-    return ops.popular_hotels_climate(bookings_table(spark, tables_dir), hotels)
+    climate = ops.climate_from_messages(hotel_messages_table(spark, tables_dir), text_key="doc_id")
+    return ops.popular_hotels_climate_from(bookings_table(spark, tables_dir), climate, join_key="doc_id")
 
 
 def hotel_stay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
