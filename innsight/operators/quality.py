@@ -93,9 +93,9 @@ def malformed_hotel_messages(messages: DataFrame) -> DataFrame:
 def conflicting_hotel_messages(messages: DataFrame) -> DataFrame:
     """Hotel ids sent with two or more different documents, with the number of versions."""
     return (
-        hotels_from_messages(messages)
-        .where(F.col("id").isNotNull())
-        .groupBy("id")
+        hotels_from_messages(messages, join_key="doc_id")
+        .where(F.col("doc_id").isNotNull())
+        .groupBy(F.col("doc_id").alias("id"))
         .agg(F.count(F.lit(1)).alias("versions"))
         .where(F.col("versions") >= 2)
     )

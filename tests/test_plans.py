@@ -60,7 +60,8 @@ def test_same_result_with_ansi_off(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", ["report_no_children", "report_with_children", "hotel_stay_profile", "cool_hotels",
-                                  "popular_hotels", "hotel_totals_with_details", "popular_hotels_climate"])
+                                  "popular_hotels", "hotel_totals_with_details", "popular_hotels_climate",
+                                  "conflicting_hotel_messages"])
 def test_hotel_json_is_parsed_once(spark, data_root, name):
     df = getattr(tables, name)(spark, str(data_root / "sf0.001"))
     df.write.format("noop").mode("overwrite").save()
