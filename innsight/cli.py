@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 
 from innsight.plans.batch_job import popular_hotels_job
 from innsight.plans.hotel_source import TopicSource
-from innsight.plans.streaming_job import run_stay_reports
+from innsight.plans.streaming_job import run_stay_reports, start_stay_reports
 from innsight.schemas import COOL_LIMIT_CELSIUS, HOTEL_TOPIC, POPULARITY_THRESHOLD
 from innsight.sources.formats import resolve_format
 
@@ -73,19 +73,21 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result = popular_hotels_job(spark, args.bookings, _topic(args), fmt=args.format, threshold=args.threshold)
         result.write.format(resolve_format(args.output_format)).mode("errorifexists").save(args.output)
         return 0
-    trigger = {"processingTime": args.interval} if args.interval else {"availableNow": True}
-    run_stay_reports(
-        spark,
-        args.bookings,
-        _topic(args).read(spark),
-        args.output_dir,
-        args.checkpoint_dir,
+    options = dict(
         fmt=args.format,
         output_mode=args.mode,
         cool_limit=args.cool_limit,
-        trigger=trigger,
         max_files_per_trigger=args.max_files_per_trigger,
     )
+    messages = _topic(args).read(spark)
+    if args.interval:
+        start_stay_reports(
+            spark, args.bookings, messages, args.output_dir, args.checkpoint_dir,
+            trigger={"processingTime": args.interval}, **options,
+        )
+        spark.streams.awaitAnyTermination()
+    else:
+        run_stay_reports(spark, args.bookings, messages, args.output_dir, args.checkpoint_dir, **options)
     return 0
 
 

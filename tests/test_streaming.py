@@ -156,3 +156,17 @@ def test_batch_job_reads_files_by_glob(spark, tmp_path, data_root):
     job = popular_hotels_job(spark, f"{src}/*.avro", TopicSource(snapshot_path=str(sf / "hotel_messages.parquet")))
     direct = popular_hotels(bookings_table(spark, str(sf)), hotel_messages_table(spark, str(sf)))
     assert rows_of(job) == rows_of(direct)
+
+
+def test_continuous_trigger_drains_and_stops(spark, tmp_path, data_root):
+    sf = str(data_root / "sf0.001")
+    src = tmp_path / "in"
+    add_file(bookings_table(spark, sf), src)
+    msgs = hotel_messages_table(spark, sf)
+    streaming_job.run_stay_reports(
+        spark, str(src), msgs, str(tmp_path / "out"), str(tmp_path / "ckpt"), trigger={"processingTime": "1 second"}
+    )
+    assert not [q for q in spark.streams.active if q.isActive]
+    climate = ops.hotel_climate(ops.hotels_from_messages(msgs))
+    written = spark.read.parquet(str(tmp_path / "out" / "with_children"))
+    assert rows_of(written) == rows_of(ops.report_with_children(bookings_table(spark, sf), climate))
