@@ -170,3 +170,17 @@ def test_continuous_trigger_drains_and_stops(spark, tmp_path, data_root):
     climate = ops.hotel_climate(ops.hotels_from_messages(msgs))
     written = spark.read.parquet(str(tmp_path / "out" / "with_children"))
     assert rows_of(written) == rows_of(ops.report_with_children(bookings_table(spark, sf), climate))
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_stream_equals_batch_however_files_split(spark, tmp_path, data_root, files):
+    sf = str(data_root / "odd")
+    src = tmp_path / "in"
+    b = bookings_table(spark, sf)
+    b.repartitionByRange(files, "id").write.format(AVRO_CLASS).save(str(src))
+    q = stream_jobs.start_segment_stay_report(
+        spark, str(src), str(tmp_path / "out"), str(tmp_path / "ckpt"), max_files_per_trigger=1
+    )
+    drain(q)
+    assert len(q.recentProgress) >= files
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == rows_of(ops.segment_stay_report(b))
