@@ -28,6 +28,7 @@ from innsight.operators.popularity import (
     unpopular_hotels,
 )
 from innsight.operators.quality import (
+    arrival_impact,
     booking_arrival_kinds,
     conflicting_hotel_messages,
     duplicate_bookings,
@@ -54,6 +55,7 @@ from innsight.operators.stay_report import (
 )
 
 __all__ = [
+    "arrival_impact",
     "attach_hotel_details",
     "booking_arrival_kinds",
     "booking_nights",

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innsight.functions import decode_hotel, hotel_id_as_integer, is_json_object, nights, payload_text
+from innsight.functions import decode_hotel, hotel_id_as_integer, is_json_object, nights, payload_text, stay_nights_conditions
 from innsight.operators.hotels import hotels_from_messages
 from innsight.operators.popularity import hotel_total_days
-from innsight.schemas import BOOKING_COLUMNS, POPULARITY_THRESHOLD
+from innsight.schemas import BOOKING_COLUMNS, POPULARITY_THRESHOLD, STAY_COLUMNS
 
 # Reasons a stay cannot be classified.
 UNREADABLE_DATE = "unreadable_date"
@@ -122,8 +122,8 @@ def noncanonical_hotel_ids(messages: DataFrame) -> DataFrame:
     return ids.where(F.col("as_integer").isNull() | (F.col("as_integer").cast("string") != F.col("id")))
 
 
-def booking_arrival_kinds(arrivals: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Classify each row of a later booking drop against the bookings already processed.
+def with_arrival_kind(arrivals: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Add ``kind`` and ``lag_days`` to every row of a later booking drop, keeping its columns.
 
     ``resend``: its id is already among the processed bookings (it counts
     again in every report).  Otherwise ``late`` when it was booked before the
@@ -131,17 +131,14 @@ def booking_arrival_kinds(arrivals: DataFrame, bookings: DataFrame) -> DataFrame
     ``date_time`` is unreadable.  ``lag_days`` is how many days before that
     newest booking a late row was booked.
 
-    The newest booking time is one scalar aggregate; re-sends are found with
-    a semi join against the distinct processed ids, so nothing is collected
+    The newest booking time is one scalar aggregate, projected once; re-sends
+    are found by joining the distinct processed ids, so nothing is collected
     and no pairs are formed.
     """
     booked_at = F.try_to_timestamp(F.col("date_time"), F.lit(BOOKED_AT_FORMAT))
     newest = bookings.select(F.max(F.try_to_timestamp(F.col("date_time"), F.lit(BOOKED_AT_FORMAT)))).scalar()
     seen = bookings.select("id").distinct().withColumn("resend", F.lit(True))
-    rows = (
-        arrivals.select("id", "hotel_id", "date_time", booked_at.alias("booked_at"), newest.alias("newest"))
-        .join(seen, "id", "left")
-    )
+    rows = arrivals.withColumn("booked_at", booked_at).withColumn("newest", newest).join(seen, "id", "left")
     late = F.col("booked_at") < F.col("newest")
     kind = (
         F.when(F.col("resend"), F.lit(RESEND))
@@ -150,4 +147,30 @@ def booking_arrival_kinds(arrivals: DataFrame, bookings: DataFrame) -> DataFrame
         .otherwise(F.lit(NEW))
     )
     lag = F.when(F.col("resend").isNull() & late, F.datediff(F.to_date("newest"), F.to_date("booked_at")))
-    return rows.select("id", "hotel_id", "date_time", kind.alias("kind"), lag.alias("lag_days"))
+    return rows.withColumn("kind", kind).withColumn("lag_days", lag).drop("booked_at", "newest", "resend")
+
+
+def booking_arrival_kinds(arrivals: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Each row of a later booking drop with its kind against the processed bookings (see ``with_arrival_kind``)."""
+    return with_arrival_kind(arrivals, bookings).select("id", "hotel_id", "date_time", "kind", "lag_days")
+
+
+def arrival_impact(arrivals: DataFrame, bookings: DataFrame) -> DataFrame:
+    """What a later booking drop adds to each hotel's reports, split by the kind of arrival.
+
+    Per hotel and kind: the rows, the nights they add to the hotel's total
+    and the stays they add to each stay counter.  Re-sends add to the
+    reports exactly like new bookings, which is what this makes visible.
+    NULL hotel ids are dropped.
+    """
+    conds = stay_nights_conditions("nights")
+    return (
+        with_arrival_kind(arrivals.where(F.col("hotel_id").isNotNull()), bookings)
+        .select("hotel_id", "kind", nights("srch_ci", "srch_co").alias("nights"))
+        .groupBy("hotel_id", "kind")
+        .agg(
+            F.count(F.lit(1)).alias("bookings"),
+            F.sum(F.col("nights").cast("bigint")).alias("days_spent"),
+            *[F.count_if(conds[s]).alias(s) for s in STAY_COLUMNS],
+        )
+    )

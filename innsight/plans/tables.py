@@ -197,3 +197,9 @@ def booking_arrival_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of booking_arrivals as re-sends, late, new or undated against the processed bookings."""
     arrivals = bookings_table(spark, tables_dir, "booking_arrivals")
     return ops.booking_arrival_kinds(arrivals, bookings_table(spark, tables_dir))
+
+
+def arrival_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hotel and arrival kind: rows, nights and stays of each type that booking_arrivals adds."""
+    arrivals = bookings_table(spark, tables_dir, "booking_arrivals")
+    return ops.arrival_impact(arrivals, bookings_table(spark, tables_dir))

@@ -169,3 +169,20 @@ def test_arrival_kinds(spark):
                            .when(F.col("id") == 5, "n/a").otherwise("2022-01-20 08:00:00"))
     got = {r.id: (r.kind, r.lag_days) for r in ops.booking_arrival_kinds(drop, processed).collect()}
     assert got == {2: ("resend", None), 3: ("late", 15), 4: ("new", None), 5: ("undated", None)}
+
+
+def test_arrival_impact_keeps_repeated_rows_apart(spark):
+    processed = bookings(spark, [(1, 1, "2024-01-01", "2024-01-03", 0)]).withColumn(
+        "date_time", F.lit("2022-01-20 08:00:00"))
+    drop = bookings(spark, [
+        (1, 1, "2024-01-01", "2024-01-03", 0),   # re-send: 2 nights again
+        (7, 1, "2024-02-01", "2024-02-02", 0),   # late, delivered twice
+        (7, 1, "2024-02-01", "2024-02-02", 0),
+        (8, 1, "2024-03-01", "2024-03-20", 1),   # new
+        (9, None, "2024-03-01", "2024-03-20", 1),
+    ])
+    drop = drop.withColumn("date_time", F.when(F.col("id") == 8, "2022-02-01 00:00:00")
+                           .otherwise("2022-01-01 00:00:00"))
+    got = {(r.hotel_id, r.kind): (r.bookings, r.days_spent, r.short_stay, r.standard_stay, r.long_stay)
+           for r in ops.arrival_impact(drop, processed).collect()}
+    assert got == {(1, "resend"): (1, 2, 0, 1, 0), (1, "late"): (2, 2, 2, 0, 0), (1, "new"): (1, 19, 0, 0, 1)}
