@@ -39,7 +39,7 @@ def stay_type(nights: Column | str) -> Column:
 
 def _children_count(children_cnt: Column | str) -> Column:
     # A count delivered as text ("2") is read as a number; unreadable text counts as missing.
-    return _col(children_cnt).try_cast("int")
+    return _col(children_cnt).try_cast("bigint")
 
 
 def has_children(children_cnt: Column | str = "srch_children_cnt") -> Column:
