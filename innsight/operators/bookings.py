@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innsight.functions import children_segment, has_children, hotel_id_text, nights, stay_type
+from innsight.functions import children_segment, has_children, hotel_id_text, nights, stay_nights_conditions, stay_type
+from innsight.schemas import STAY_COLUMNS
 
 
 def with_nights(bookings: DataFrame, column: str = "nights") -> DataFrame:
@@ -53,15 +54,20 @@ def segmented_stays(bookings: DataFrame) -> DataFrame:
 
 
 def segment_stay_mix(bookings: DataFrame) -> DataFrame:
-    """Bookings per children segment and stay label, over all hotels."""
-    return (
+    """Bookings per children segment and stay label, over all hotels.
+
+    Stays are counted per segment straight from their nights (no label built
+    per booking), then turned into one row per segment and label that occurs.
+    """
+    conds = stay_nights_conditions("nights")
+    counts = (
         bookings.select(
-            children_segment("srch_children_cnt").alias("segment"),
-            stay_type(nights("srch_ci", "srch_co")).alias("stay_type"),
+            children_segment("srch_children_cnt").alias("segment"), nights("srch_ci", "srch_co").alias("nights")
         )
-        .groupBy("segment", "stay_type")
-        .agg(F.count(F.lit(1)).alias("bookings"))
+        .groupBy("segment")
+        .agg(*[F.count_if(conds[s]).alias(s) for s in STAY_COLUMNS])
     )
+    return counts.unpivot("segment", STAY_COLUMNS, "stay_type", "bookings").where(F.col("bookings") > 0)
 
 
 def children_unassigned_bookings(bookings: DataFrame) -> DataFrame:
