@@ -184,3 +184,17 @@ def test_stream_equals_batch_however_files_split(spark, tmp_path, data_root, fil
     drain(q)
     assert len(q.recentProgress) >= files
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == rows_of(ops.segment_stay_report(b))
+
+
+def test_builtin_console_sink_runs_to_completion(spark, tmp_path, data_root):
+    sf = str(data_root / "sf0.001")
+    src = tmp_path / "in"
+    add_file(bookings_table(spark, sf), src)
+    q = stream_jobs.start_stay_report_console(spark, str(src), str(tmp_path / "ckpt"), num_rows=5)
+    drain(q)
+    progress = q.recentProgress
+    assert progress and progress[-1]["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming")
+    read = sum(p["numInputRows"] for p in progress)
+    b = bookings_table(spark, sf)
+    # the NULL-hotel filter may be pushed into the file reader, so those rows need not count as input
+    assert b.where("hotel_id IS NOT NULL").count() <= read <= b.count()
