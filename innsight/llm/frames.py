@@ -61,3 +61,22 @@ def numbered(df: DataFrame, group: str, order: list[str], name: str) -> DataFram
     joined = attach(placed, parts, F.col(group).eqNullSafe(F.col("__group")) & (F.col(part) == F.col("__in")))
     number = F.col(place) - F.col("__first") + F.col("__before")
     return joined.select(*df.columns, number.alias(name))
+
+
+def hashed_sample(df: DataFrame, group: str, key: str, rows: int) -> DataFrame:
+    """The rows of `df` whose `key` has one of the `rows` lowest hashes of its `group`.
+
+    The limit is found on hashes alone; whole rows are then filtered where they lie. Rows with equal keys
+    stay or go together.
+    """
+    hashed = F.xxhash64(F.lit(11), F.col(key))
+    lowest = Window.partitionBy("__group").orderBy("__hash")
+    limits = (
+        df.select(F.col(group).alias("__group"), hashed.alias("__hash"))
+        .withColumn("__rank", F.row_number().over(lowest))
+        .where(F.col("__rank") <= rows)
+        .groupBy("__group")
+        .agg(F.max("__hash").alias("__limit"))
+    )
+    within = F.col(group).eqNullSafe(F.col("__group")) & (hashed <= F.col("__limit"))
+    return attach(df, checkpointed(limits), within, "inner").select(*df.columns)

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import mixing, quality, sharding
+from innsight.llm import extraction, frames, language, mixing, quality, sharding, tokens, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def fold(key: str, folds: int) -> Column:
+    """Fold of a row by the CRC-32 of its key written as text; NULL for a NULL key."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of 150 % of the corpus, sources weighted 3, 1, 2 in turn, takes of each document."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", "source")
@@ -35,3 +42,47 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "host", "host_rate",
     )
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is toxic, from a model trained on the labelled documents outside fold 0 of 5."""
+    docs = table(spark, tables_dir, "documents")
+    labels = table(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0)
+    scored = docs.select("doc_id", toxicity.toxicity(F.col("text"), toxicity.toxicity_model(docs, labels)).alias("found"))
+    return scored.select(
+        "doc_id",
+        F.coalesce(fold("doc_id", 5) == 0, F.lit(True)).alias("held_out"),
+        "found.score",
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+        "found.offending",
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document by a network trained on the documents outside fold 2 of 4."""
+    docs = table(spark, tables_dir, "documents")
+    net = language.language_model(docs.where(fold("doc_id", 4) != 2))
+    named = docs.select("doc_id", language.language(F.col("text"), net).alias("found"))
+    return named.select(
+        "doc_id",
+        F.coalesce(fold("doc_id", 4) == 2, F.lit(True)).alias("held_out"),
+        F.col("found.language").alias("lang_pred"),
+        "found.score",
+    )
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, number and checksum of each document's token ids, read back from the files written for them."""
+    folder = f"{frames.checkpoint_folder(spark)}/tokens-{uuid4().hex}"
+    docs = table(spark, tables_dir, "documents")
+    files = tokens.write_tokens(docs, folder, tokens.default_tokenizer(), end_id=2)
+    return tokens.read_tokens(files, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page, without menus, adverts, notices and other parts around it."""
+    pages = table(spark, tables_dir, "pages")
+    text = pages.select("page_id", "url", extraction.extract_text(F.col("html")).alias("text"))
+    return text.withColumn("n_chars", F.length("text").cast("long"))
