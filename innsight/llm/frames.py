@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def bound(value: Column, f: Callable[[Column], Column]) -> Column:
+    """`f(value)` with `value` computed once for each row, however often `f` uses it, also inside lambdas."""
+    return F.get(F.transform(F.array(value), f), F.lit(0))
+
+
+def row_key(*columns: str) -> Column:
+    """A 64-bit hash that tells rows apart by `columns`; rows that agree in all of them share it."""
+    return F.xxhash64(F.lit(29), *(F.struct(F.col(c)) for c in columns))
+
+
 def numbered(df: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
     """`df` with `name`: gapless row numbers from 0 within each `group`, in ascending `order`.
 

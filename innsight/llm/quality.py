@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innsight.llm.frames import WORD, attach, checkpointed
+from innsight.llm.frames import WORD, attach, bound, checkpointed
 
 #: Fewest words a document may have.
 MIN_WORDS = 10
@@ -49,9 +49,6 @@ def repeated_words(hashes: Column) -> Column:
         reach = F.transform(p, lambda x, i: F.least(F.lit(WINDOW), F.coalesce(F.get(p, i + 1) - x, F.lit(WINDOW))))
         return F.aggregate(reach, F.lit(0), lambda a, x: a + x)
 
-    def bound(value: Column, f) -> Column:
-        return F.get(F.transform(F.array(value), f), F.lit(0))
-
     counted = bound(bound(bound(hashes, starts), again), cover)
     return F.when(F.size(hashes) >= WINDOW, counted).otherwise(0).cast("long")
 
@@ -66,9 +63,7 @@ def document_measures(text: Column) -> dict[str, Column]:
         "n_words": F.regexp_count(text, F.lit(WORD)).cast("long"),
         "word_chars": F.length(F.translate(text, SPACES, "")).cast("long"),
         "n_symbols": (F.length(text) - F.length(kept)).cast("long"),
-        "n_dup_lines": F.get(
-            F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x))), F.lit(0)
-        ).cast("long"),
+        "n_dup_lines": bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": repeated_words(F.transform(words, lambda x: F.xxhash64(x))),
     }
 

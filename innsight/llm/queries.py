@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import extraction, frames, language, mixing, quality, sharding, tokens, toxicity
+from innsight.llm import decontamination, extraction, frames, language, mixing, quality, sharding, tokens, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,3 +86,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = table(spark, tables_dir, "pages")
     text = pages.select("page_id", "url", extraction.extract_text(F.col("html")).alias("text"))
     return text.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how similar the passage is to it."""
+    docs, items = table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
+    return decontamination.find_items(docs, items).select("doc_id", "item_id", "similarity")
