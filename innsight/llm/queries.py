@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import decontamination, extraction, frames, language, mixing, quality, sharding, tokens, toxicity
+from innsight.llm import decontamination, extraction, frames, language, mixing, quality, sharding, similarity, tokens, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -92,3 +92,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how similar the passage is to it."""
     docs, items = table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
     return decontamination.find_items(docs, items).select("doc_id", "item_id", "similarity")
+
+
+def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of each document under links of 85 % of four-word shingles or more."""
+    found = similarity.similar_documents(table(spark, tables_dir, "documents"), run=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
