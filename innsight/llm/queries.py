@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import decontamination, extraction, frames, language, mixing, quality, sharding, similarity, tokens, toxicity
+from innsight.llm import decontamination, extraction, frames, language, mixing, passages, quality, sharding, similarity, tokens, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,16 +71,23 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place, number and checksum of each document's token ids, read back from the files written for them."""
+def token_table(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write the token ids of `docs`, each text ended by id 2, and describe each document as read back.
+
+    The files stay in a new folder under the shared checkpoint folder.
+    """
     folder = f"{frames.checkpoint_folder(spark)}/tokens-{uuid4().hex}"
-    docs = table(spark, tables_dir, "documents")
     files = tokens.write_tokens(docs, folder, tokens.default_tokenizer(), end_id=2)
     return tokens.read_tokens(files, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, number and checksum of each document's token ids, read back from the files written for them."""
+    return token_table(spark, table(spark, tables_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each web page, without menus, adverts, notices and other parts around it."""
     pages = table(spark, tables_dir, "pages")
@@ -98,3 +105,9 @@ def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of each document under links of 85 % of four-word shingles or more."""
     found = similarity.similar_documents(table(spark, tables_dir, "documents"), run=4, percent=85)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document inside passages of 50 bytes or more that earlier documents have, and what is left."""
+    left = passages.remove_passages(table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
