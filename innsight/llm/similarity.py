@@ -1,9 +1,10 @@
 """Link documents whose sets of word runs (shingles) are similar, by a grouped prefix join.
 
 Two sets with Jaccard similarity t or more share a shingle among the rarest few of each: the prefix, which is
-short because t is high. Documents of equal size and prefix form a group, and groups are looked up by the
-shingles of their prefixes. Pairs of groups that size or place in the prefix rules out are dropped; the others
-are expanded to their documents and verified on whole sets.
+short because t is high. Documents of equal size, prefix and sketch form a group, and groups are looked up by the
+shingles of their prefixes. Pairs of groups that size, place in the prefix or sketches rule out are dropped; the
+others are expanded to their documents and verified on whole sets. A sketch has the parity of the number of
+shingles in each of 256 hash buckets: sketches that differ in n bits belong to sets that differ in n shingles or more.
 
 Only components are wanted, so not every link has to be looked at. A first round compares the documents that
 share a prefix shingle with one of them only, the hub. A second round compares what is still apart: documents
@@ -27,15 +28,30 @@ from innsight.llm.words import mixed, shingles
 #: One in so many shingles is counted over the corpus and comes first in the order; the others follow by hash.
 #: Any fixed order gives right results, and counted ones are enough to fill all but the shortest prefixes.
 COUNTED = 3
+#: Bits of a sketch.
+SKETCH = 256
 
 
-def required_overlap(size: Column, other: Column, percent: int) -> Column:
-    """Fewest shared shingles of sets of two sizes whose similarity is `percent` or more."""
-    return F.ceil((size + other) * percent / (100 + percent))
+def possible(one: str, other: str, percent: int) -> Column:
+    """Whether two groups can be similar that share the shingle at hand.
+
+    The groups are given by the prefixes of their columns `size`, `place` and `sketch`.
+    """
+    size, other_size = F.col(f"{one}size"), F.col(f"{other}size")
+    overlap = F.ceil((size + other_size) * percent / (100 + percent))
+    differing = sum(
+        (F.bit_count(F.get(f"{one}sketch", F.lit(i)).bitwiseXOR(F.get(f"{other}sketch", F.lit(i)))) for i in range(SKETCH // 64)),
+        F.lit(0),
+    )
+    return (
+        (F.col(f"{one}place") <= size - overlap)
+        & (F.col(f"{other}place") <= other_size - overlap)
+        & (differing <= size + other_size - 2 * overlap)
+    )
 
 
 def shingle_rows(docs: DataFrame, run: int, percent: int) -> DataFrame:
-    """One row per document: `doc_id`, `key`, `size`, `content`, `counted`, `rest`.
+    """One row per document: `doc_id`, `key`, `size`, `content`, `sketch`, `counted`, `rest`.
 
     `content` is a hash of the whole set, `counted` the shingles to count over the corpus, and `rest` as many of
     the others as the prefix needs beyond them.
@@ -43,7 +59,7 @@ def shingle_rows(docs: DataFrame, run: int, percent: int) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, contents, counted, rest = [], [], [], []
+            sizes, contents, sketches, counted, rest = [], [], [], [], []
             for text in batch.column(2):
                 found = shingles(text.as_py(), run)
                 first = found.view(np.uint64) % np.uint64(COUNTED) == 0
@@ -51,9 +67,11 @@ def shingle_rows(docs: DataFrame, run: int, percent: int) -> DataFrame:
                 whole = mixed(found.view(np.uint64) + np.uint64(len(found))).sum(dtype=np.uint64)
                 sizes.append(len(found))
                 contents.append(int(mixed(np.array([whole])).view(np.int64)[0]))
+                parity = np.bincount(found.view(np.uint64) >> np.uint64(56), minlength=SKETCH) & 1
+                sketches.append(np.packbits(parity.astype(np.uint8)).view(np.int64))
                 counted.append(found[first])
                 rest.append(found[~first][: max(0, prefix - int(first.sum()))])
-            lists = {"counted": counted, "rest": rest}
+            lists = {"sketch": sketches, "counted": counted, "rest": rest}
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0), "key": batch.column(1),
                 "size": pa.array(sizes, pa.int64()), "content": pa.array(contents, pa.int64()),
@@ -61,7 +79,7 @@ def shingle_rows(docs: DataFrame, run: int, percent: int) -> DataFrame:
             })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, key long, size long, content long, counted array<long>, rest array<long>"
+    schema = f"doc_id {kind}, key long, size long, content long, sketch array<long>, counted array<long>, rest array<long>"
     return docs.select("doc_id", "key", "text").mapInArrow(rows, schema)
 
 
@@ -79,7 +97,7 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, run: int) -> DataFrame:
 
 
 def prefixes(documents: DataFrame, percent: int) -> DataFrame:
-    """Prefix of each document that can have a partner: `content`, `size` and `prefix`, an array of (place, shingle).
+    """Prefix of each document that can have a partner: `content`, `size`, `sketch`, `prefix` (place, shingle).
 
     Shingles found once in the corpus are the rarest; they take up places but lead to no partner, so they are
     neither joined nor kept.
@@ -89,7 +107,7 @@ def prefixes(documents: DataFrame, percent: int) -> DataFrame:
     shared = held.join(counts, "shingle").groupBy("content").agg(
         F.sort_array(F.collect_set(F.struct("times", "shingle"))).alias("shared")
     )
-    sizes = documents.select("content", "size", F.size("counted").alias("n_counted"), "rest").where("size > 0")
+    sizes = documents.select("content", "size", "sketch", F.size("counted").alias("n_counted"), "rest").where("size > 0")
     length = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
     single = F.col("n_counted") - F.size("shared")
     early = F.transform("shared", lambda x, i: F.struct((single + i).alias("place"), x["shingle"].alias("shingle")))
@@ -98,7 +116,7 @@ def prefixes(documents: DataFrame, percent: int) -> DataFrame:
         "shared", F.coalesce("shared", F.array().cast("array<struct<times:bigint,shingle:bigint>>"))
     )
     prefix = F.filter(F.concat(early, late), lambda x: x["place"] < F.col("length"))
-    found = both.withColumn("length", length).select("content", "size", prefix.alias("prefix"))
+    found = both.withColumn("length", length).select("content", "size", "sketch", prefix.alias("prefix"))
     return found.where(F.size("prefix") > 0)
 
 
@@ -130,23 +148,19 @@ def similar_documents(
     copies = checkpointed(copies.where("n > 1").drop("n"))
     nodes = attach(rows, copies, F.col("content") == F.col("copied")).where("copied IS NULL OR key = kept")
 
-    grouped = prefixes(nodes, percent).groupBy("size", "prefix").agg(
+    grouped = prefixes(nodes, percent).groupBy("size", "prefix", "sketch").agg(
         F.min("content").alias("group"), F.collect_set("content").alias("members")
     )
     grouped = checkpointed(grouped)
     members = grouped.select("group", F.explode("members").alias("content"))
-    index = grouped.select("group", "size", F.explode("prefix").alias("p")).select("group", "size", "p.*")
+    index = grouped.select("group", "size", "sketch", F.explode("prefix").alias("p")).select("group", "size", "sketch", "p.*")
     partners = index.groupBy("shingle").agg(F.count("*").alias("groups"), F.min_by(
-        F.struct(F.col("group").alias("hub"), F.col("size").alias("hub_size"), F.col("place").alias("hub_place")),
+        F.struct(F.col("group").alias("hub"), F.col("size").alias("hub_size"), F.col("place").alias("hub_place"),
+                 F.col("sketch").alias("hub_sketch")),
         F.struct("place", "group")).alias("h"))
 
-    def possible(size: str, place: str, other_size: str, other_place: str) -> Column:
-        overlap = required_overlap(F.col(size), F.col(other_size), percent)
-        fits = F.least(size, other_size) * 100 >= F.greatest(size, other_size) * percent
-        return fits & (F.col(place) <= F.col(size) - overlap) & (F.col(other_place) <= F.col(other_size) - overlap)
-
     with_hubs = index.join(partners.where("groups > 1").select("shingle", "h.*"), "shingle")
-    to_hub = with_hubs.where((F.col("group") != F.col("hub")) & possible("size", "place", "hub_size", "hub_place"))
+    to_hub = with_hubs.where((F.col("group") != F.col("hub")) & possible("", "hub_", percent))
     stars = to_hub.select("group", "hub").distinct().union(grouped.select("group", F.col("group").alias("hub")))
     first = members.join(stars, "group").select(F.col("content").alias("a"), F.col("hub").alias("b")).where("a <> b")
     first = checkpointed(first.distinct())
@@ -164,10 +178,10 @@ def similar_documents(
     ).where("low <> high").select("shingle", "main")
     apart = checkpointed(apart.join(hubs, "shingle"))
     outside = apart.where("component <> main").select(
-        "shingle", *(F.col(c).alias(f"outer_{c}") for c in ("group", "component", "size", "place"))
+        "shingle", *(F.col(c).alias(f"outer_{c}") for c in ("group", "component", "size", "place", "sketch"))
     )
     near = apart.join(outside, "shingle").where(
-        (F.col("component") != F.col("outer_component")) & possible("size", "place", "outer_size", "outer_place")
+        (F.col("component") != F.col("outer_component")) & possible("", "outer_", percent)
     )
     near = near.select("group", "component", "outer_group", "outer_component").distinct()
     outer = placed.select(*(F.col(c).alias(f"outer_{c}") for c in placed.columns))
