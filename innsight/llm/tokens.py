@@ -90,6 +90,8 @@ class Encoder:
     """
 
     def __init__(self, path: str, end_id: int):
+        # Spark runs one task per core; threads of the library would only wait for each other on short pieces.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.kind).tobytes()
