@@ -113,7 +113,7 @@ class Encoder:
             return self.ids([text])[0] + self.end
         first, *rest = text.split(" ")
         pieces = [first, *[" " + x for x in rest]]
-        if new := list(set(pieces) - self.known.keys()):
+        if new := [x for x in set(pieces) if x not in self.known]:
             if len(self.known) > REMEMBERED:
                 self.known, new = {}, list(set(pieces))
             self.known.update(zip(new, self.ids(new), strict=True))
