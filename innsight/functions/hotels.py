@@ -35,9 +35,18 @@ def decode_hotel(value: Column | str = "value") -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is one well-formed JSON object, False otherwise (NULL for NULL)."""
+    """True when the text is one well-formed JSON object and nothing else, False otherwise (NULL for NULL).
+
+    Spark's parser stops after the first value and takes strings in single quotes.
+    Inside an array the text must be followed by the next element, so anything
+    after the object shows; a single quote may only stand inside a string.
+    """
     t = _col(text)
-    return F.when(t.isNull(), F.lit(None).cast("boolean")).otherwise(F.json_object_keys(t).isNotNull())
+    elements = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]")))
+    outside = F.regexp_replace(t, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+    strict = ~F.contains(t, F.lit("'")) | ~F.contains(outside, F.lit("'"))
+    one = t.rlike(r"\A\s*\{") & F.coalesce(elements == 2, F.lit(False)) & strict
+    return F.when(t.isNull(), F.lit(None).cast("boolean")).otherwise(one)
 
 
 def mean_reading(readings: Column | str, field: str) -> Column:

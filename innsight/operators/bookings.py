@@ -46,7 +46,7 @@ def classified_stays(bookings: DataFrame, with_children: bool) -> DataFrame:
 
 def segmented_stays(bookings: DataFrame) -> DataFrame:
     """Stays of both segments with a boolean ``with_children``; rows with no children count are dropped."""
-    return bookings.where(F.col("srch_children_cnt").isNotNull()).select(
+    return bookings.where(has_children("srch_children_cnt").isNotNull()).select(
         "hotel_id",
         stay_type(nights("srch_ci", "srch_co")).alias("stay_type"),
         has_children("srch_children_cnt").alias("with_children"),

@@ -106,9 +106,9 @@ def weather_coverage(hotels: DataFrame) -> DataFrame:
     bad = F.filter(arr, lambda r: r.isNull() | r["tmp_c"].isNull() | r["tmp_f"].isNull())
     return hotels.select(
         F.col("id").alias("hotel_id"),
-        F.coalesce(F.size(arr), F.lit(0)).alias("readings"),
-        F.coalesce(F.size(bad), F.lit(0)).alias("null_readings"),
-        F.coalesce(F.size(F.array_compact(F.array_distinct(dates))), F.lit(0)).alias("distinct_days"),
+        F.when(arr.isNull(), 0).otherwise(F.size(arr)).alias("readings"),
+        F.when(arr.isNull(), 0).otherwise(F.size(bad)).alias("null_readings"),
+        F.when(arr.isNull(), 0).otherwise(F.size(F.array_compact(F.array_distinct(dates)))).alias("distinct_days"),
         first.alias("first_date"),
         last.alias("last_date"),
         (F.datediff(last.try_cast("date"), first.try_cast("date")) + 1).alias("span_days"),

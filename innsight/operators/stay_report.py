@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innsight.functions import children_segment, most_popular_stay, nights, stay_nights_conditions
+from innsight.functions import children_segment, has_children, most_popular_stay, nights, stay_nights_conditions
 from innsight.schemas import ERR_DATA, SHORT_STAY, STAY_COLUMNS
 
 REPORT_COLUMNS = ["hotel_id", *STAY_COLUMNS, "most_popular_stay"]
@@ -87,7 +87,7 @@ def segment_stay_report(bookings: DataFrame) -> DataFrame:
     Bookings with no children count belong to neither segment and are
     dropped, as are NULL hotel ids.  One row per ``(segment, hotel_id)``.
     """
-    segmented = bookings.where(F.col("srch_children_cnt").isNotNull()).select(
+    segmented = bookings.where(has_children("srch_children_cnt").isNotNull()).select(
         children_segment("srch_children_cnt").alias("segment"), "hotel_id", "srch_ci", "srch_co"
     )
     return booking_stay_report(segmented, keys=("segment", "hotel_id"))

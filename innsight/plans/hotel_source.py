@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from innsight.schemas import HOTEL_TOPIC
 from innsight.sources.topic import read_topic, read_topic_records
@@ -21,9 +22,10 @@ class TopicSource:
     snapshot_format: str = "parquet"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Bounded read of the whole topic, earliest to latest offset."""
+        """Bounded read of the whole topic, earliest to latest offset; an export may hold other topics too."""
         if self.snapshot_path is not None:
-            return read_topic_records(spark, self.snapshot_path, self.snapshot_format)
+            records = read_topic_records(spark, self.snapshot_path, self.snapshot_format)
+            return records.where(F.col("topic") == self.topic)
         if self.bootstrap_servers is None:
             raise ValueError("TopicSource needs bootstrap_servers or snapshot_path")
         return read_topic(spark, self.bootstrap_servers, self.topic)
