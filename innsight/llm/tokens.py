@@ -103,7 +103,7 @@ class Encoder:
         self.whole = re.compile("|".join([r"\s\s", *map(re.escape, special)]) if plain else "")
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, self.kind).tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(x.ids, self.kind).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str | None) -> bytes:
         """The ids of `text` and the end id; only the end id for a NULL or empty text."""
