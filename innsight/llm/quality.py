@@ -84,9 +84,10 @@ def host_rates(measured: DataFrame) -> DataFrame:
     )
     mean = F.col("failed") / F.col("docs")
     chance = mean * (1 - mean)
-    # Weighted variance between hosts beyond the binomial one.
-    between = (F.col("own") - F.col("docs") * mean * mean - (F.col("hosts") - 1) * chance) / (
-        F.col("docs") - F.col("squares") / F.col("docs")
+    # Weighted variance between hosts beyond the binomial one; NULL for a single host, which has none to show.
+    between = F.try_divide(
+        F.col("own") - F.col("docs") * mean * mean - (F.col("hosts") - 1) * chance,
+        F.col("docs") - F.col("squares") / F.col("docs"),
     )
     strength = F.when(F.try_divide(chance, between) > 0, F.try_divide(chance, between) - 1).otherwise(1e6)
     prior = total.select(mean.alias("mean"), F.least(F.lit(1e6), F.greatest(F.lit(1.0), strength)).alias("strength"))

@@ -101,10 +101,25 @@ class Encoder:
         plain = self.tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in str(before)
         # Texts that must be encoded as a whole: with neighbouring white space or a special token, or all of them.
         self.whole = re.compile("|".join([r"\s\s", *map(re.escape, special)]) if plain else "")
+        # Tokens that begin with a space, which byte-level vocabularies write as U+0120.
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, self.kind).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def learn(self, pieces: list[str]) -> None:
+        """Remember the ids of `pieces`: of most from one call, as each begins with the only space in it."""
+        joined = [x for x in pieces if x[:1] == " " and not x[-1].isspace()]
+        if joined:
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids)
+            starts = np.flatnonzero(self.opens[ids]) * self.kind.itemsize
+            data, ends = ids.astype(self.kind).tobytes(), [*starts[1:].tolist(), len(ids) * self.kind.itemsize]
+            self.known.update(zip(joined, [data[a:b] for a, b in zip(starts.tolist(), ends, strict=True)], strict=True))
+        if others := [x for x in pieces if x not in self.known]:
+            self.known.update(zip(others, self.ids(others), strict=True))
+
     def encode(self, text: str | None) -> bytes:
         """The ids of `text` and the end id; only the end id for a NULL or empty text."""
         if not text:
@@ -116,7 +131,7 @@ class Encoder:
         if new := [x for x in set(pieces) if x not in self.known]:
             if len(self.known) > REMEMBERED:
                 self.known, new = {}, list(set(pieces))
-            self.known.update(zip(new, self.ids(new), strict=True))
+            self.learn(new)
         return b"".join(map(self.known.__getitem__, pieces)) + self.end
 
 

@@ -100,6 +100,13 @@ def test_a_failing_host_loses_its_clean_documents(spark):
     assert judged.where("kept").count() == 300
 
 
+def test_one_host_alone_is_judged_by_its_own_rate(spark):
+    rows = [(1, "a b c", "h"), (2, sentence(7, 30), "h"), (3, sentence(8, 30), "h")]
+    judged = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.kept for r in judged} == {1: False, 2: True, 3: True}
+    assert {round(r.host_rate, 6) for r in judged} == {round(1 / 3, 6)}
+
+
 def test_similar_documents_match_brute_force(docs, nothing):
     def shingles(text):
         words = WORD.findall((text or "").lower())
@@ -173,6 +180,18 @@ def test_token_files_round_trip(docs, nothing, tmp_path):
     assert tokens.read_tokens(empty, str(tmp_path / "b")).count() == 0
 
 
+def test_pieces_encoded_together_equal_whole_texts():
+    path = tokens.default_tokenizer()
+    encoder, library = tokens.Encoder(path, 2), Tokenizer.from_file(path)
+    texts = [
+        "it's one  two", "new words\there ", " leading space", "end\n", "a\u00a0b c\u00a0 d", "\u0120x \u0120 y", " ", "x 's 've 12ab ...!",
+        "\u65e5\u672c \u8a9e \U0001f600 e\u0301", "words here new\x1c \x1cend", "one two",
+    ]
+    for text in texts * 2:
+        ids = np.frombuffer(encoder.encode(text), encoder.kind).tolist()
+        assert ids == [*library.encode(text, add_special_tokens=False).ids, 2], text
+
+
 def test_boundaries_give_back_every_number():
     values = np.cumsum(np.random.default_rng(1).integers(0, 5000, 2000)).astype(np.uint64)
     marks = tokens.Boundaries.of(values)
