@@ -47,6 +47,7 @@ from innsight.operators.reports import (
     report_no_children,
     report_with_children,
 )
+from innsight.operators.stay_climate import climate_by_stay_dates
 from innsight.operators.stay_report import (
     booking_stay_report,
     lookup_stay_report,
@@ -63,6 +64,7 @@ __all__ = [
     "booking_stay_types",
     "children_unassigned_bookings",
     "classified_stays",
+    "climate_by_stay_dates",
     "climate_from_messages",
     "conflicting_hotel_messages",
     "cool_hotels",

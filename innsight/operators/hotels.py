@@ -26,14 +26,16 @@ def distinct_hotels(hotels: DataFrame) -> DataFrame:
 def hotels_from_messages(messages: DataFrame, join_key: str | None = None) -> DataFrame:
     """Decoded, de-duplicated hotels from raw topic records.
 
-    With ``join_key`` the id is also returned under that name, computed
-    while de-duplicating: a join on it keeps the join's NOT NULL filter above
-    the de-duplication, so the documents are decoded once.
+    With ``join_key`` the id is also returned under that name, tied to the
+    number of copies: a join on it keeps the join's NOT NULL filter above
+    the de-duplication, so the documents are decoded once.  A count, unlike
+    a text value, lets Spark de-duplicate by hashing instead of sorting.
     """
     hotels = decode_hotel_messages(messages)
     if join_key is None:
         return distinct_hotels(hotels)
-    return hotels.groupBy(*HOTEL_COLUMNS).agg(F.any_value("id").alias(join_key)).select(*HOTEL_COLUMNS, join_key)
+    counted = hotels.groupBy(*HOTEL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.select(*HOTEL_COLUMNS, F.when(F.col("copies") > 0, F.col("id")).alias(join_key))
 
 
 def hotel_climate(hotels: DataFrame) -> DataFrame:
@@ -62,22 +64,15 @@ def climate_from_messages(messages: DataFrame, key: str | None = None, text_key:
     derived = {"avg_weather_celsius": mean_celsius("avgWeathers")}
     if key is not None:
         derived[key] = hotel_id_as_integer("id")
+    keys = [F.col(key)] if key is not None else []
     if text_key is not None:
-        derived[text_key] = F.col("id")
-    climate = (
+        keys.append(F.when(F.col("copies") > 0, F.col("id")).alias(text_key))
+    return (
         decode_hotel_messages(messages)
         .groupBy(*HOTEL_COLUMNS)
-        .agg(*[F.any_value(expr).alias(name) for name, expr in derived.items()])
-        .select(
-            F.col("id").alias("hotel_id"),
-            "country",
-            "city",
-            "address",
-            "avg_weather_celsius",
-            *[k for k in (key, text_key) if k is not None],
-        )
+        .agg(F.count(F.lit(1)).alias("copies"), *[F.any_value(expr).alias(name) for name, expr in derived.items()])
+        .select(F.col("id").alias("hotel_id"), "country", "city", "address", "avg_weather_celsius", *keys)
     )
-    return climate
 
 
 def cool_hotels(climate: DataFrame, limit: float = COOL_LIMIT_CELSIUS) -> DataFrame:

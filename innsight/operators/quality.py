@@ -104,11 +104,14 @@ def conflicting_hotel_messages(messages: DataFrame) -> DataFrame:
 def duplicate_bookings(bookings: DataFrame) -> DataFrame:
     """Booking ids delivered in several rows: row count and number of distinct versions.
 
-    Grouping by all columns first collapses exact re-sends map-side, so even
-    a booking copied a huge number of times reaches the shuffle as one row
-    per task; NULLs group together.
+    Versions are told apart by a 64-bit hash of all columns and of which are
+    NULL, so only ids, hashes and counts are shuffled.  Hashes are compared
+    within one id only, where two versions agree by chance once in 2**64.
+    Exact re-sends collapse map-side, so even a booking copied a huge number
+    of times reaches the shuffle as one row per task.
     """
-    versions = bookings.groupBy(*BOOKING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    version = F.xxhash64(*BOOKING_COLUMNS, *[F.col(c).isNull() for c in BOOKING_COLUMNS])
+    versions = bookings.groupBy("id", version.alias("version")).agg(F.count(F.lit(1)).alias("copies"))
     return (
         versions.groupBy("id")
         .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
@@ -132,12 +135,12 @@ def with_arrival_kind(arrivals: DataFrame, bookings: DataFrame) -> DataFrame:
     newest booking a late row was booked.
 
     The newest booking time is one scalar aggregate, projected once; re-sends
-    are found by joining the distinct processed ids, so nothing is collected
-    and no pairs are formed.
+    are found by joining the distinct processed ids that the drop holds, so
+    nothing is collected and no pairs are formed.
     """
     booked_at = F.try_to_timestamp(F.col("date_time"), F.lit(BOOKED_AT_FORMAT))
     newest = bookings.select(F.max(F.try_to_timestamp(F.col("date_time"), F.lit(BOOKED_AT_FORMAT)))).scalar()
-    seen = bookings.select("id").distinct().withColumn("resend", F.lit(True))
+    seen = bookings.select("id").join(arrivals.select("id"), "id", "left_semi").distinct().withColumn("resend", F.lit(True))
     rows = arrivals.withColumn("booked_at", booked_at).withColumn("newest", newest).join(seen, "id", "left")
     late = F.col("booked_at") < F.col("newest")
     kind = (

@@ -203,3 +203,8 @@ def arrival_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hotel and arrival kind: rows, nights and stays of each type that booking_arrivals adds."""
     arrivals = bookings_table(spark, tables_dir, "booking_arrivals")
     return ops.arrival_impact(arrivals, bookings_table(spark, tables_dir))
+
+
+def hotel_climate_by_stay_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hotel document and stay dates: mean temperature of the stay's days next to the mean of all readings."""
+    return ops.climate_by_stay_dates(bookings_table(spark, tables_dir), hotel_messages_table(spark, tables_dir))

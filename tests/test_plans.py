@@ -61,12 +61,13 @@ def test_same_result_with_ansi_off(spark, data_root, name):
 
 @pytest.mark.parametrize("name", ["report_no_children", "report_with_children", "hotel_stay_profile", "cool_hotels",
                                   "popular_hotels", "hotel_totals_with_details", "popular_hotels_climate",
-                                  "conflicting_hotel_messages"])
+                                  "conflicting_hotel_messages", "hotel_climate_by_stay_dates"])
 def test_hotel_json_is_parsed_once(spark, data_root, name):
     df = getattr(tables, name)(spark, str(data_root / "sf0.001"))
     df.write.format("noop").mode("overwrite").save()
     final = plan_text(df, "simple").split("== Initial Plan ==")[0]
     assert final.count("from_json(") == 1 and final.count("lengthOfJsonArray") == 1
+    assert "SortAggregate" not in final
 
 
 def test_climate_from_messages_equals_two_step_climate(spark, data_root):
