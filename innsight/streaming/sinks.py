@@ -43,11 +43,20 @@ def replace_each_batch(
     always holds the full report.  In ``update`` mode a batch carries only the
     keys it changed, so the folder keeps just the hotels touched by the last
     batch.
+
+    A batch is computed in full before the folder is touched, so one that
+    fails leaves the previous report readable; only while the finished rows
+    are written is the folder incomplete.
     """
     out_fmt = resolve_format(fmt)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.format(out_fmt).mode("overwrite").save(path)
+        rows = batch.persist()
+        try:
+            rows.count()
+            rows.write.format(out_fmt).mode("overwrite").save(path)
+        finally:
+            rows.unpersist()
 
     return _writer(df, checkpoint, output_mode, trigger, name).foreachBatch(write).start()
 

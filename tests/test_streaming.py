@@ -5,13 +5,15 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from innsight import operators as ops
 from innsight.plans import stream_jobs, streaming_job
 from innsight.plans.tables import bookings_table, hotel_messages_table
 from innsight.schemas import BOOKING_COLUMNS
 from innsight.sources import AVRO_CLASS, read_bookings
-from innsight.streaming import drain, read_upserted
+from innsight.streaming import drain, read_upserted, replace_each_batch
 from rows import bookings, hotel_doc, messages
 
 ONE_FILE = {"max_files_per_trigger": 1}
@@ -198,3 +200,18 @@ def test_builtin_console_sink_runs_to_completion(spark, tmp_path, data_root):
     b = bookings_table(spark, sf)
     # the NULL-hotel filter may be pushed into the file reader, so those rows need not count as input
     assert b.where("hotel_id IS NOT NULL").count() <= read <= b.count()
+
+
+def test_a_failing_batch_leaves_the_previous_report(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    checked = F.when(F.col("id") < 0, F.raise_error(F.lit("unusable row"))).otherwise(F.col("id")).alias("id")
+    for first, fails in ((1, False), (-1, True)):
+        spark.range(first, first + 5, numPartitions=2).write.mode("append").parquet(src)
+        rows = spark.readStream.schema("id long").parquet(src).select(checked)
+        query = replace_each_batch(rows, out, str(tmp_path / "ckpt"), output_mode="append")
+        if fails:
+            with pytest.raises(StreamingQueryException, match="unusable row"):
+                drain(query)
+        else:
+            drain(query)
+        assert sorted(r.id for r in spark.read.parquet(out).collect()) == [1, 2, 3, 4, 5]
