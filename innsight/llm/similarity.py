@@ -7,8 +7,8 @@ others are expanded to their documents and verified on whole sets. A sketch has
 shingles in each of 256 hash buckets: sketches that differ in n bits belong to sets that differ in n shingles or more.
 
 Only components are wanted, so not every link has to be looked at. A first round compares the documents that
-share a prefix shingle with one of them only, the hub. A second round compares what is still apart: documents
-with a common prefix shingle that are not yet in one component. No link between components can be missed, and a
+share a prefix shingle with one of them only, the hub, and what that leaves apart with other hubs. A last round
+compares what is still apart: documents with a common prefix shingle that are not yet in one component. No link between components can be missed, and a
 thousand near copies cost a thousand comparisons, not their square.
 """
 
@@ -167,16 +167,20 @@ def similar_documents(
     links = checkpointed(compared(first, keyed, nodes, run, percent))
     found = checkpointed(connected_components(links))
 
-    placed = members.join(found.withColumnRenamed("node", "content"), "content", "left").select(
-        "group", "content", F.coalesce("component", "content").alias("component")
-    )
-    placed = checkpointed(placed)
-    apart = index.join(placed.select("group", "component").distinct(), "group")
-    hubs = apart.groupBy("shingle").agg(
-        F.min_by("component", F.struct("place", "component")).alias("main"),
-        F.min("component").alias("low"), F.max("component").alias("high"),
-    ).where("low <> high").select("shingle", "main")
-    apart = checkpointed(apart.join(hubs, "shingle"))
+    # Near copies that are not similar to their first hub mostly are to another: each shingle offers one at random.
+    placed, apart = still_apart(index, members, found)
+    others = apart.where("component = main").groupBy("shingle").agg(F.min_by(
+        F.struct(F.col("group").alias("hub"), F.col("size").alias("hub_size"), F.col("place").alias("hub_place"),
+                 F.col("sketch").alias("hub_sketch")),
+        F.xxhash64("group", "shingle")).alias("h"))
+    tried = apart.where("component <> main").join(others.select("shingle", "h.*"), "shingle").where(possible("", "hub_", percent))
+    tried = tried.select("group", "hub").distinct().join(members, "group").select(F.col("content").alias("a"), F.col("hub").alias("b"))
+    tried = checkpointed(tried.join(first, ["a", "b"], "left_anti"))
+    links = checkpointed(links.union(compared(tried, keyed, nodes, run, percent)))
+    found = checkpointed(connected_components(links))
+    first = first.union(tried)
+
+    placed, apart = still_apart(index, members, found)
     outside = apart.where("component <> main").select(
         "shingle", *(F.col(c).alias(f"outer_{c}") for c in ("group", "component", "size", "place", "sketch"))
     )
@@ -208,6 +212,23 @@ def similar_documents(
     )
 
 
+def still_apart(index: DataFrame, members: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The component of each content, and the rows of `index` whose shingle lies in several components.
+
+    The latter name the `main` component of the shingle: that of the group with the shingle in the first place.
+    """
+    placed = members.join(found.withColumnRenamed("node", "content"), "content", "left").select(
+        "group", "content", F.coalesce("component", "content").alias("component")
+    )
+    placed = checkpointed(placed)
+    apart = index.join(placed.select("group", "component").distinct(), "group")
+    hubs = apart.groupBy("shingle").agg(
+        F.min_by("component", F.struct("place", "component")).alias("main"),
+        F.min("component").alias("low"), F.max("component").alias("high"),
+    ).where("low <> high").select("shingle", "main")
+    return placed, checkpointed(apart.join(hubs, "shingle"))
+
+
 def compared(pairs: DataFrame, keyed: DataFrame, nodes: DataFrame, run: int, percent: int) -> DataFrame:
     """The `pairs` of contents that are similar, from the texts of one document each."""
     wanted = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
