@@ -83,8 +83,11 @@ class SuffixArrays:
     def __init__(self):
         self.levels: list[np.ndarray] = []
 
-    def add(self, heads: np.ndarray, documents: np.ndarray, payload: np.ndarray) -> np.ndarray:
-        """Enter a batch and return the first document of each of its heads, later batches having later documents."""
+    def add(self, heads: np.ndarray, documents: np.ndarray, payload: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Enter a batch; return the first document of each of its heads, and which rows were kept.
+
+        Later batches must have later documents.
+        """
         own, at, back = np.unique(heads, return_index=True, return_inverse=True)
         first, new = documents[at], np.ones(len(own), bool)
         for level in self.levels:
@@ -97,7 +100,9 @@ class SuffixArrays:
         while len(self.levels) > 1 and self.levels[-2].shape[1] < 2 * self.levels[-1].shape[1]:
             both = np.concatenate([self.levels.pop(), self.levels.pop()], axis=1)
             self.levels.append(both[:, np.argsort(both[0], kind="stable")])
-        return first[back]
+        kept = np.zeros(len(heads), bool)
+        kept[at[new]] = True
+        return first[back], kept
 
     def all(self) -> np.ndarray:
         return np.concatenate(self.levels, axis=1) if self.levels else np.empty((4, 0), np.int64)
@@ -148,19 +153,26 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def look_up_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places that earlier documents have (`anchor` NULL), and first copies whose anchor has other stretches too."""
-    index = SuffixArrays()
+    """Places that earlier documents have (`anchor` NULL), and those to look up head by head.
+
+    The latter are all places of a stretch in the first document with it, where other documents have other
+    stretches with its anchor.
+    """
+    index, repeats = SuffixArrays(), []
     for anchors, whole, keys, places in grouped(batches):
         settled = places < 0
         known = settled.copy()
         open_ = ~settled
         if open_.any():
-            known[open_] = index.add(whole[open_], keys[open_], (anchors[open_], places[open_])) < keys[open_]
+            rows = np.stack([keys[open_], anchors[open_], places[open_]])
+            first, kept = index.add(whole[open_], rows[0], rows[1:])
+            known[open_] = first < rows[0]
+            repeats.append(rows[:, (first == rows[0]) & ~kept])
         yield pa.RecordBatch.from_arrays(
             [pa.array(keys[known]), pa.array(np.where(settled, ~places, places)[known]), pa.nulls(int(known.sum()), pa.int64())],
             ["id", "place", "anchor"],
         )
-    _, keys, anchors, places = index.all()
+    keys, anchors, places = np.concatenate([index.all()[1:], *repeats], axis=1)
     order = np.lexsort((keys, anchors))
     keys, anchors, places = keys[order], anchors[order], places[order]
     firsts = np.flatnonzero(np.append(True, np.diff(anchors) != 0)) if len(keys) else np.empty(0, int)
@@ -195,7 +207,7 @@ def look_up_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             heads = window_hashes(data, PASSAGE)[0][np.repeat(ends - sizes - PASSAGE + 1, sizes) + within].view(np.int64)
             documents = np.repeat(key, sizes)
-            known = index.add(heads, documents, (documents, documents)) < documents
+            known = index.add(heads, documents, (documents, documents))[0] < documents
             single = pack(np.repeat(place >> 32, sizes) + within, 1, np.repeat(place & (1 << 26) - 1, sizes))
             yield pa.RecordBatch.from_arrays([pa.array(documents[known]), pa.array(single[known])], ["id", "place"])
 
@@ -239,7 +251,8 @@ def remove_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     text_mark = F.col("place").bitwiseAND(F.lit((1 << 26) - 1))
     by_text = looked_up.groupBy("id", text_mark.alias("mark")).agg(
         F.collect_list(F.when(F.col("anchor").isNull(), F.col("place"))).alias("known"),
-        F.collect_list(F.when(F.col("anchor").isNotNull(), F.struct("place", "anchor"))).alias("open"),
+        # Copies of a row have the same places, and each copy is joined to all of them.
+        F.collect_set(F.when(F.col("anchor").isNotNull(), F.struct("place", "anchor"))).alias("open"),
     )
     by_text = checkpointed(by_text)
 

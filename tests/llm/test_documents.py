@@ -135,24 +135,41 @@ def test_near_copies_of_one_text_stay_linked(spark):
     assert {r.component_id for r in similarity.similar_documents(rows).collect()} == {0}
 
 
-def test_passages_match_brute_force(docs, nothing):
+def without_passages(rows):
+    """Brute force: id, bytes, removed bytes and runs, and hash of the rest of each row; NULL ids come last."""
     earlier: set[bytes] = set()
-    expected = {}
-    for key, text in sorted({(r[0], r[1]) for r in ROWS if r[0] is not None}):
-        data = (text or "").encode()
-        heads = [data[i : i + 50] for i in range(len(data) - 49)]
-        gone = {i + k for i, h in enumerate(heads) if h in earlier for k in range(50)}
-        earlier.update(heads)
-        kept = bytes(b for i, b in enumerate(data) if i not in gone)
-        expected[key] = (len(data), len(gone), sum(i - 1 not in gone for i in gone), hashlib.sha256(kept).digest())
-    found = passages.remove_passages(docs).collect()
-    assert len(found) == len(ROWS)
-    for r in found:
-        if r.doc_id is not None:
-            assert (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).digest()) == expected[r.doc_id]
+    expected = []
+    for key in sorted({r[0] for r in rows}, key=lambda k: (k is None, k or 0)):
+        own = set()
+        for data in [(r[1] or "").encode() for r in rows if r[0] == key]:
+            heads = [data[i : i + 50] for i in range(len(data) - 49)]
+            gone = {i + k for i, h in enumerate(heads) if h in earlier for k in range(50)}
+            own.update(heads)
+            kept = bytes(b for i, b in enumerate(data) if i not in gone)
+            expected.append((key, len(data), len(gone), sum(i - 1 not in gone for i in gone), hashlib.sha256(kept).hexdigest()))
+        earlier |= own
+    return sorted(expected, key=str)
+
+
+def removed_passages(df):
+    found = passages.remove_passages(df).collect()
+    return sorted(((*r[:4], hashlib.sha256(r.kept).hexdigest()) for r in found), key=str)
+
+
+def test_passages_match_brute_force(docs, nothing):
+    assert removed_passages(docs) == without_passages(ROWS)
     assert passages.remove_passages(nothing).count() == 0
 
 
+@pytest.mark.parametrize("size", [60, 200])
+def test_passages_repeated_in_one_document(spark, size):
+    passage, x, y = sentence(21, 60)[:size], sentence(22, 20), sentence(23, 20)
+    twice = f"{x}{passage}{y}{x}{passage}{y}"
+    rows = [(1, passage), (2, twice), (2, twice), (3, sentence(24, 20)), (4, y + passage + x), (4, "a" + y + passage + x)]
+    rows += [(None, f"{passage[9:]}{n}{sentence(25, 20)}{passage[9:]}{n}{sentence(25, 20)}") for n in "ab"]
+    assert removed_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)) == without_passages(rows)
+
+
 def test_benchmark_items_are_found(spark, docs, nothing):
     items = spark.createDataFrame([(1, sentence(1, 30)), (2, sentence(9, 30)), (3, None), (4, "a b")], "item_id int, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, items).collect()}
