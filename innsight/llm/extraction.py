@@ -66,12 +66,18 @@ MARKUP = re.compile(
 
 @dataclass
 class Block:
-    """Text between two block-level tags, where it stands, and whether it is main text (None: undecided)."""
+    """Text between two block-level tags, where it stands, and whether it is main text (None: undecided).
+
+    `marks` are the numbers of the forms and of the elements with a telling name around it, from the outside in; the
+    first `outer` of them are also around its main element.
+    """
 
     region: int
     main: bool
     aside: bool
     heading: bool
+    marks: tuple[int, ...]
+    outer: int
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -81,8 +87,8 @@ class Block:
 def blocks(html: str) -> list[Block]:
     """The blocks with text of a page, in page order."""
     found: list[Block] = []
-    # Open elements: tag, whether inside an aside, whether inside a main element, number of the main element.
-    stack: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
+    # Open elements: tag, whether inside an aside, whether inside a main element, number of the main element, marks.
+    stack: list[tuple[str, bool, bool, int, tuple[int, ...], int]] = [("", False, False, 0, (), 0)]
     opened = Counter([""])
     regions, links, at, current = 0, 0, 0, None
 
@@ -91,9 +97,9 @@ def blocks(html: str) -> list[Block]:
         if not text:
             return
         if current is None:
-            tag, aside, main, region = stack[-1]
+            tag, aside, main, region, marks, outer = stack[-1]
             heading = any(re.fullmatch("h[1-6]", s[0]) for s in stack[-3:])
-            current = Block(region, main, aside, heading)
+            current = Block(region, main, aside, heading, marks, outer)
             found.append(current)
         current.parts.append(text)
         if links:
@@ -120,15 +126,18 @@ def blocks(html: str) -> list[Block]:
         elif name not in VOID and (name in BLOCKS or name in ASIDE) and not tag[4].endswith("/"):
             if name in ("p", "li", "option", "td", "tr", "dt", "dd") and stack[-1][0] == name:
                 opened[stack.pop()[0]] -= 1
-            _, aside, main, region = stack[-1]
+            _, aside, main, region, marks, outer = stack[-1]
             names = " ".join(filter(None, (x for m in NAMES.findall(tag[4]) for x in m)))
             if name in MAIN and not aside:
                 regions += 1
-                main, region = True, regions
-            marked = name not in ("body", "html") and (bool(ASIDE_NAME.search(names)) or bool(HIDDEN.search(tag[4])))
+                main, region, outer = True, regions, len(marks)
+            whole = name in ("body", "html")
+            if name == "form" or not whole and ASIDE_NAME.search(names):
+                marks = (*marks, tag.start())
             # A header inside an article holds its headline.
-            aside = aside or marked or (name in ASIDE and not (main and name in ("header", "figcaption")))
-            stack.append((name, aside, main, region))
+            apart = name in ASIDE and name != "form" and not (main and name in ("header", "figcaption"))
+            aside = aside or apart or not whole and bool(HIDDEN.search(tag[4]))
+            stack.append((name, aside, main, region, marks, outer))
             opened[name] += 1
     add(html[at:])
     for block in found:
@@ -146,6 +155,36 @@ def decide(block: Block) -> bool | None:
     return True if len(block.text) >= LONG and dense else None
 
 
+def set_aside(page: list[Block]) -> None:
+    """Take marked blocks out of the main text, unless the mark is on a wrapper around the main text itself.
+
+    A form or named element is such a wrapper if it holds most of the page's text and hardly any stands free of
+    marks. A main element is judged by the marks inside it alone where more text is in such elements than stands free.
+    Text that the first pass left undecided counts, so that a notice does not outweigh an article of odd words.
+    """
+    prose = [b for b in page if b.good is not False]
+    inside = Counter()
+    for block in prose:
+        for mark in block.marks:
+            inside[mark] += len(block.text)
+    total, wrappers = sum(len(b.text) for b in prose), set()
+
+    def free() -> list[Block]:
+        return [b for b in prose if wrappers.issuperset(b.marks)]
+
+    if not any(b.main for b in free()):
+        for mark in sorted(m for m, size in inside.items() if 2 * size > total):
+            if inside[mark] > 4 * sum(len(b.text) for b in free()):
+                wrappers.add(mark)
+    standing = free()
+    enclosed = [b for b in prose if b.main and not wrappers.issuperset(b.marks) and wrappers.issuperset(b.marks[b.outer :])]
+    reset = sum(len(b.text) for b in enclosed) > sum(len(b.text) for b in standing)
+    for block in page:
+        if not wrappers.issuperset(block.marks[block.outer if reset and block.main else 0 :]):
+            block.aside, block.good = True, False
+            block.main = block.main and wrappers.issuperset(block.marks[: block.outer])
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, one line per block; empty for a NULL page or one without main text.
 
@@ -156,6 +195,7 @@ def main_text(html: str | None) -> str:
     page = blocks(html or "")
     for block in page:
         block.good = decide(block)
+    set_aside(page)
     settled = [b.good for b in page]
     whole = not any(settled) and not any(b.main for b in page)
     after: dict[int, bool] = {}

@@ -48,3 +48,24 @@ def test_odd_texts_have_no_language():
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
+
+
+@pytest.mark.parametrize("wrapper", ["form id=aspnetForm", "div class='has-sidebar'", "div id=social-page"])
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_a_wrapper_around_the_page_does_not_empty_it(wrapper, element):
+    around = f"<div class=comments><p>{PROSE}</p></div><form>{PROSE}</form><div class=related>{PROSE}</div>"
+    page = f"<{element}><h1>Title</h1>{f'<p>{PROSE}</p>' * 4}</{element}>{around}"
+    text = "\n".join(["Title", *[PROSE] * 4])
+    assert main_text(f"<body>{page}</body>") == text
+    assert main_text(f"<body><{wrapper}>{page}</{wrapper.split()[0]}></body>") == text
+    assert main_text(f"<body><form><{wrapper}>{page}</{wrapper.split()[0]}></form></body>") == text
+
+
+def test_an_article_counts_inside_a_named_part_of_the_page():
+    page = f"<div class='header-area'><article><p>{PROSE}</p><p>{PROSE}</p></article></div><div><p>{PROSE}</p></div>"
+    assert main_text(page) == "\n".join([PROSE] * 3)
+
+
+def test_an_advert_stays_out_beside_an_article_of_odd_words():
+    words = "Erung ieauver pfschber erververtz eneinen deseint " * 4
+    assert main_text(f"<div class=ad>{PROSE}</div><article><p>{words}</p></article>") == words.strip()
