@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -54,13 +55,22 @@ ASIDE_NAME = re.compile(
     re.IGNORECASE | re.VERBOSE,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+QUOTED = re.compile(r""""[^"]*+"|'[^']*+'""")
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
-#: Markup: comments, elements whose content is no markup, declarations, and tags. A quoted value may hold ">"; the
-#: counts only bound the time spent on broken tags.
-MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|xmp)\b[^<>]*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>?"""
-    r"""|<(/?)([a-zA-Z][^\s<>/]*+)((?:[^<>"']++|"[^"]{0,500}"|'[^']{0,500}'|["']){0,200}+)>""",
-    re.IGNORECASE | re.DOTALL,
+#: The rest of a tag after its name. Quoted values may have any length and hold "<" and ">". A value with these must
+#: end where a value can end; else its quote was never closed, and counts as any other character.
+ATTRIBUTES = (
+    r"""(?:[^<>"'=]++|=\s*+(?:"[^"<>]*+"|'[^'<>]*+'|"[^"]*+"(?=[\s/>])|'[^']*+'(?=[\s/>]))?+|["'])*+"""
+)
+#: Markup: comments, elements whose content is no markup, declarations, and tags. The last group is empty for a tag
+#: that never ends.
+MARKUP, UNQUOTED = (
+    re.compile(
+        rf"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|xmp)\b{rest}>.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>?"""
+        rf"""|<(/?)([a-zA-Z][^\s<>/]*+)({rest})(>?)""",
+        re.IGNORECASE | re.DOTALL,
+    )
+    for rest in (ATTRIBUTES, "[^<>]*+")
 )
 
 
@@ -84,6 +94,26 @@ class Block:
     good: bool | None = None
 
 
+def markup(html: str) -> Iterator[re.Match[str]]:
+    """The markup of a page, in order. Where a tag never ends, its part of the page is read without regard to quotes."""
+    at = broken = 0
+    while True:
+        tag = UNQUOTED.search(html, at, broken) if at < broken else MARKUP.search(html, at)
+        if tag is None:
+            if at >= broken:
+                return
+            at = broken
+        elif tag[3] and not tag[5]:
+            # Only a ">" that quotes hid can make a tag of it.
+            if at >= broken and ">" in tag[0]:
+                at, broken = tag.start(), tag.end()
+            else:
+                at = tag.end()
+        else:
+            yield tag
+            at = tag.end()
+
+
 def blocks(html: str) -> list[Block]:
     """The blocks with text of a page, in page order."""
     found: list[Block] = []
@@ -105,7 +135,7 @@ def blocks(html: str) -> list[Block]:
         if links:
             current.linked += len("".join(text.split()))
 
-    for tag in MARKUP.finditer(html):
+    for tag in markup(html):
         add(html[at : tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
@@ -127,7 +157,11 @@ def blocks(html: str) -> list[Block]:
             if name in ("p", "li", "option", "td", "tr", "dt", "dd") and stack[-1][0] == name:
                 opened[stack.pop()[0]] -= 1
             _, aside, main, region, marks, outer = stack[-1]
-            names = " ".join(filter(None, (x for m in NAMES.findall(tag[4]) for x in m)))
+            attributes = tag[4]
+            if "<" in attributes or ">" in attributes:
+                # Markup inside a value says nothing about this element.
+                attributes = QUOTED.sub(lambda m: '""' if "<" in m[0] or ">" in m[0] else m[0], attributes)
+            names = " ".join(filter(None, (x for m in NAMES.findall(attributes) for x in m)))
             if name in MAIN and not aside:
                 regions += 1
                 main, region, outer = True, regions, len(marks)
@@ -136,7 +170,7 @@ def blocks(html: str) -> list[Block]:
                 marks = (*marks, tag.start())
             # A header inside an article holds its headline.
             apart = name in ASIDE and name != "form" and not (main and name in ("header", "figcaption"))
-            aside = aside or apart or not whole and bool(HIDDEN.search(tag[4]))
+            aside = aside or apart or not whole and bool(HIDDEN.search(attributes))
             stack.append((name, aside, main, region, marks, outer))
             opened[name] += 1
     add(html[at:])

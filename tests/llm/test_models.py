@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from innsight.llm import queries
@@ -66,6 +68,24 @@ def test_an_article_counts_inside_a_named_part_of_the_page():
     assert main_text(page) == "\n".join([PROSE] * 3)
 
 
+@pytest.mark.parametrize("value", ["x" * 600 + "> y", "<p class=sidebar hidden>" * 40, "a > b < c " * 5000])
+def test_attribute_values_of_any_length_are_no_text(value):
+    many = " ".join(f"data-{i}='{i}>'" for i in range(300))
+    page = f"<article><div data-a=\"{value}\" {many}><p>{PROSE}</p></div><script data-a='{value}'>{PROSE}</script><p>{PROSE}</p></article>"
+    assert main_text(page) == f"{PROSE}\n{PROSE}"
+
+
+def test_unclosed_quotes_lose_no_text():
+    # Made-up broken markup: values whose quote is never closed, or only by the next value's.
+    parts = ["<p title=\"a>", "<p class='b>", "<p title=\"a>"]
+    assert main_text("".join(f"{p}{PROSE}</p><p class=\"c\">{PROSE}</p>" for p in parts)) == "\n".join([PROSE] * 6)
+    assert main_text(f"<p>{PROSE} 1 <b and 2</p>") == f"{PROSE} 1 <b and 2"
+    start = time.process_time()
+    main_text("<a b=\"<a b=\" c=\"<a b=\" " * 20000)
+    main_text("<a b='" * 50000)
+    assert time.process_time() - start < 10
+
+
 def test_an_advert_stays_out_beside_an_article_of_odd_words():
     words = "Erung ieauver pfschber erververtz eneinen deseint " * 4
     assert main_text(f"<div class=ad>{PROSE}</div><article><p>{words}</p></article>") == words.strip()
