@@ -73,10 +73,13 @@ def find_items(
     `key` is `row_key(id, text)` of the document. Two windows are compared by their sets of five-word runs: the
     weight of the runs in both over the weight of all, where a run that n items share weighs 1 / n. Texts and
     items that are NULL or shorter than five words match nothing. Repeated rows of a document give one row per
-    item, as do repeated items with one id; items of equal text all match.
+    item, as do repeated items with one id; items of equal text all match, also those with a NULL id.
     """
-    prepared = items.select(F.col(item_id_column).alias("item_id"), runs(F.col(item_text_column)).alias("item_runs"))
-    prepared = prepared.where(F.size("item_runs") > 0).distinct()
+    # Items are told apart by their runs, so that equal texts count once and an item needs no id.
+    named = items.select(F.col(item_id_column).alias("item_id"), runs(F.col(item_text_column)).alias("item_runs"))
+    named = named.where(F.size("item_runs") > 0).withColumn("item_key", F.xxhash64("item_runs"))
+    named = checkpointed(named.dropDuplicates(["item_key", "item_id"]))
+    prepared = named.select("item_key", "item_runs").dropDuplicates(["item_key"])
     prepared = checkpointed(prepared.withColumn("item_print", fingerprint(F.col("item_runs"))))
     placed = prepared.select(
         F.size("item_runs").alias("length"), F.posexplode("item_runs").alias("offset", "item_run")
@@ -113,13 +116,13 @@ def find_items(
     )
     near = near.select(F.col("length").alias("near_length"), F.col("print").alias("near_print"), "item_print").distinct()
 
-    shared = prepared.select("item_id", F.explode(F.array_distinct("item_runs")).alias("run"))
-    weights = shared.groupBy("run").agg((1 / F.count_distinct("item_id")).alias("weight"))
-    weighted = shared.join(weights, "run").groupBy("item_id").agg(
+    shared = prepared.select("item_key", F.explode(F.array_distinct("item_runs")).alias("run"))
+    weights = shared.groupBy("run").agg((1 / F.count("*")).alias("weight"))
+    weighted = shared.join(weights, "run").groupBy("item_key").agg(
         F.map_from_entries(F.collect_set(F.struct("run", "weight"))).alias("weights")
     )
-    known = prepared.join(weighted, "item_id").select(
-        "item_id", "weights", F.col("item_print").alias("known_print"), F.size("item_runs").alias("known_length")
+    known = prepared.join(weighted, "item_key").select(
+        "item_key", "weights", F.col("item_print").alias("known_print"), F.size("item_runs").alias("known_length")
     )
     candidates = printed.join(near, (F.col("length") == F.col("near_length")) & (F.col("print") == F.col("near_print")))
     candidates = candidates.join(
@@ -129,8 +132,12 @@ def find_items(
     both = F.aggregate(run_set, F.lit(0.0), lambda a, x: a + F.coalesce(F.element_at("weights", x), F.lit(0.0)))
     other = F.size(F.array_except(run_set, F.map_keys("weights")))
     total = F.aggregate(F.map_values("weights"), F.lit(0.0), lambda a, x: a + x)
-    found = candidates.select("key", "doc_id", "item_id", (both / (total + other)).alias("similarity"))
-    return found.where(F.col("similarity") >= SIMILARITY).groupBy("key", "doc_id", "item_id").agg(
+    found = candidates.select("key", "doc_id", "item_key", (both / (total + other)).alias("similarity"))
+    found = found.where(F.col("similarity") >= SIMILARITY).groupBy("key", "doc_id", "item_key").agg(
+        F.max("similarity").alias("similarity")
+    )
+    ids = named.select(F.col("item_key").alias("named_key"), "item_id")
+    return attach(found, ids, F.col("item_key") == F.col("named_key"), "inner").groupBy("key", "doc_id", "item_id").agg(
         F.max("similarity").alias("similarity")
     )
 

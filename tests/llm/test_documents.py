@@ -180,6 +180,12 @@ def test_benchmark_items_are_found(spark, docs, nothing):
     assert decontamination.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_items_without_an_id_are_found(spark, docs):
+    items = spark.createDataFrame([(None, sentence(1, 30)), (None, sentence(2, 40)), (7, sentence(2, 40))], "item_id int, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, items).collect()}
+    assert found == {(0, None), (1, None), (2, None), (3, None), (4, None), (4, 7), (5, None), (None, None)}
+
+
 def test_token_files_round_trip(docs, nothing, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, start = Tokenizer.from_file(path), 0
