@@ -71,7 +71,8 @@ def find_items(
     """Documents that hold an item: `key`, `doc_id`, `item_id`, `similarity`, one row per pair.
 
     `key` is `row_key(id, text)` of the document. Two windows are compared by their sets of five-word runs: the
-    weight of the runs in both over the weight of all, where a run that n items share weighs 1 / n. Texts and
+    weight of the runs in both over the weight of all, where a run that n items share weighs 1 / n and
+    one that only the document has weighs as much as the item's runs on average. Texts and
     items that are NULL or shorter than five words match nothing. Repeated rows of a document give one row per
     item, as do repeated items with one id; items of equal text all match, also those with a NULL id.
     """
@@ -132,7 +133,7 @@ def find_items(
     both = F.aggregate(run_set, F.lit(0.0), lambda a, x: a + F.coalesce(F.element_at("weights", x), F.lit(0.0)))
     other = F.size(F.array_except(run_set, F.map_keys("weights")))
     total = F.aggregate(F.map_values("weights"), F.lit(0.0), lambda a, x: a + x)
-    found = candidates.select("key", "doc_id", "item_key", (both / (total + other)).alias("similarity"))
+    found = candidates.select("key", "doc_id", "item_key", (both / (total + other * total / F.size("weights"))).alias("similarity"))
     found = found.where(F.col("similarity") >= SIMILARITY).groupBy("key", "doc_id", "item_key").agg(
         F.max("similarity").alias("similarity")
     )

@@ -180,6 +180,15 @@ def test_benchmark_items_are_found(spark, docs, nothing):
     assert decontamination.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_edited_copies_of_items_with_common_runs_are_found(spark):
+    items = [(i, f"{sentence(1, 60)} {sentence(30 + i, 6)}") for i in range(5)]
+    edited = items[0][1].split()
+    edited[30] = "changed"
+    docs = spark.createDataFrame([(1, " ".join(edited))], "doc_id long, text string")
+    found = decontamination.find_items(docs, spark.createDataFrame([*items, (9, items[0][1])], "item_id int, text string"))
+    assert {r.item_id for r in found.collect()} == {0, 9}
+
+
 def test_items_without_an_id_are_found(spark, docs):
     items = spark.createDataFrame([(None, sentence(1, 30)), (None, sentence(2, 40)), (7, sentence(2, 40))], "item_id int, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, items).collect()}
