@@ -19,18 +19,36 @@ RUN, SIMILARITY = 5, 0.8
 #: Largest number of differing bits between fingerprints. At similarity 0.8 some 10 of 64 differ on average and
 #: more than 19 in one case of 2000.
 RADIUS = 19
+#: A character of a script without spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
-def runs(text: Column) -> Column:
-    """Hashes of the runs of five words of a text, in order, without case and punctuation."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda x: x != "")
+def words(text: Column) -> Column:
+    """Hashes of the words of a text, in order, without case and punctuation; empty for NULL.
 
+    In scripts that put no spaces between words, each character is one.
+    """
+    spaced = F.regexp_replace(F.lower(text), UNSPACED, " $0 ")
+    found = F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda x: x != "")
+    return F.transform(F.coalesce(found, F.array().cast("array<string>")), lambda x: F.xxhash64(x))
+
+
+def runs(hashed_words: Column) -> Column:
+    """Hashes of the runs of five words, in order."""
     def hashed(w: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(w) - RUN)
         run = F.transform(starts, lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(RUN))))
         return F.when(F.size(w) >= RUN, run).otherwise(F.array().cast("array<bigint>"))
 
-    return bound(F.transform(F.coalesce(words, F.array().cast("array<string>")), lambda x: F.xxhash64(x)), hashed)
+    return bound(hashed_words, hashed)
+
+
+def short_runs(hashed_words: Column, lengths: list[int]) -> Column:
+    """Distinct hashes of the runs of each of the `lengths`; each is the hash of the array of its words."""
+    def hashed(w: Column) -> Column:
+        return F.array_distinct(F.concat(*(F.transform(w, lambda _, i: F.xxhash64(F.slice(w, i + 1, n))) for n in lengths)))
+
+    return bound(hashed_words, hashed)
 
 
 def fingerprint(hashes: Column) -> Column:
@@ -72,15 +90,17 @@ def find_items(
 
     `key` is `row_key(id, text)` of the document. Two windows are compared by their sets of five-word runs: the
     weight of the runs in both over the weight of all, where a run that n items share weighs 1 / n and
-    one that only the document has weighs as much as the item's runs on average. Texts and
-    items that are NULL or shorter than five words match nothing. Repeated rows of a document give one row per
+    one that only the document has weighs as much as the item's runs on average. Items of
+    fewer than five words match where a text has exactly these words in a row, with similarity 1. Texts and items that
+    are NULL or have no words match nothing. Repeated rows of a document give one row per
     item, as do repeated items with one id; items of equal text all match, also those with a NULL id.
     """
-    # Items are told apart by their runs, so that equal texts count once and an item needs no id.
-    named = items.select(F.col(item_id_column).alias("item_id"), runs(F.col(item_text_column)).alias("item_runs"))
-    named = named.where(F.size("item_runs") > 0).withColumn("item_key", F.xxhash64("item_runs"))
+    # Items are told apart by their words, so that equal texts count once and an item needs no id.
+    named = items.select(F.col(item_id_column).alias("item_id"), words(F.col(item_text_column)).alias("item_words"))
+    named = named.where(F.size("item_words") > 0).withColumn("item_key", F.xxhash64("item_words"))
     named = checkpointed(named.dropDuplicates(["item_key", "item_id"]))
-    prepared = named.select("item_key", "item_runs").dropDuplicates(["item_key"])
+    prepared = named.where(F.size("item_words") >= RUN).dropDuplicates(["item_key"])
+    prepared = prepared.select("item_key", runs(F.col("item_words")).alias("item_runs"))
     prepared = checkpointed(prepared.withColumn("item_print", fingerprint(F.col("item_runs"))))
     placed = prepared.select(
         F.size("item_runs").alias("length"), F.posexplode("item_runs").alias("offset", "item_run")
@@ -89,7 +109,7 @@ def find_items(
     keyed = docs.select(
         row_key(id_column, text_column).alias("key"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")
     )
-    read = keyed.select("key", F.posexplode(runs(F.col("text"))).alias("at", "run"))
+    read = keyed.select("key", F.posexplode(runs(words(F.col("text")))).alias("at", "run"))
     aligned = attach(read, placed, F.col("run") == F.col("item_run"), "inner")
     windows = aligned.groupBy("key").agg(
         F.collect_set(F.struct(F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "length")).alias("windows")
@@ -97,7 +117,7 @@ def find_items(
     windows = checkpointed(windows.withColumnRenamed("key", "window_key"))
 
     touched = attach(keyed, windows, F.col("key") == F.col("window_key"), "inner")
-    cut = touched.select("key", "doc_id", runs(F.col("text")).alias("all"), "windows").select(
+    cut = touched.select("key", "doc_id", runs(words(F.col("text"))).alias("all"), "windows").select(
         "key", "doc_id",
         F.explode(F.transform("windows", lambda w: F.struct(
             w["length"].alias("length"), F.slice("all", w["start"] + 1, w["length"]).alias("runs")))).alias("w"),
@@ -137,6 +157,12 @@ def find_items(
     found = found.where(F.col("similarity") >= SIMILARITY).groupBy("key", "doc_id", "item_key").agg(
         F.max("similarity").alias("similarity")
     )
+    short = named.where(F.size("item_words") < RUN).select("item_key", F.size("item_words").alias("n")).distinct()
+    lengths = sorted(r.n for r in short.select("n").distinct().collect())
+    if lengths:
+        cut = keyed.select("key", "doc_id", F.explode(short_runs(words(F.col("text")), lengths)).alias("run"))
+        copies = attach(cut, short, F.col("run") == F.col("item_key"), "inner")
+        found = found.union(copies.select("key", "doc_id", "item_key", F.lit(1.0)))
     ids = named.select(F.col("item_key").alias("named_key"), "item_id")
     return attach(found, ids, F.col("item_key") == F.col("named_key"), "inner").groupBy("key", "doc_id", "item_id").agg(
         F.max("similarity").alias("similarity")

@@ -173,9 +173,9 @@ def test_passages_repeated_in_one_document(spark, size):
 def test_benchmark_items_are_found(spark, docs, nothing):
     items = spark.createDataFrame([(1, sentence(1, 30)), (2, sentence(9, 30)), (3, None), (4, "a b")], "item_id int, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, items).collect()}
-    assert found == {(0, 1), (1, 1), (2, 1), (3, 1), (5, 1), (None, 1)}
+    assert found == {(0, 1), (1, 1), (2, 1), (3, 1), (5, 1), (None, 1), (7, 4), (8, 4)}
     kept = decontamination.without_items(docs, items)
-    assert kept.count() == len(ROWS) - 7 and kept.columns == docs.columns
+    assert kept.count() == len(ROWS) - 9 and kept.columns == docs.columns
     assert decontamination.find_items(nothing, items).count() == 0
     assert decontamination.find_items(docs, items.limit(0)).count() == 0
 
@@ -189,6 +189,15 @@ def test_edited_copies_of_items_with_common_runs_are_found(spark):
     assert {r.item_id for r in found.collect()} == {0, 9}
 
 
+def test_items_in_scripts_without_spaces_are_found(spark):
+    # Made-up strings of Chinese and Thai letters, and a short item of each kind.
+    han, thai = ("".join(chr(first + i * 7 % 40) for i in range(30)) for first in (0x4E00, 0x0E01))
+    items = spark.createDataFrame([(1, han), (2, thai), (3, han[4:7]), (4, "two words"), (5, "words two")], "item_id int, text string")
+    rows = [(1, f"before{han}\u3002after"), (2, thai[::-1] + thai), (3, "Only two, words."), (4, han[:5])]
+    found = decontamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (1, 3), (2, 2), (3, 4)}
+
+
 def test_items_without_an_id_are_found(spark, docs):
     items = spark.createDataFrame([(None, sentence(1, 30)), (None, sentence(2, 40)), (7, sentence(2, 40))], "item_id int, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, items).collect()}
