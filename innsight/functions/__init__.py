@@ -1,6 +1,6 @@
 """Column expressions: dates, stays, children segments and hotel attributes."""
 
-from innsight.functions.dates import booking_date, nights
+from innsight.functions.dates import booking_date, booking_time, nights, utc_date
 from innsight.functions.hotels import (
     decode_hotel,
     hotel_id_as_integer,
@@ -21,6 +21,7 @@ from innsight.functions.stays import (
 
 __all__ = [
     "booking_date",
+    "booking_time",
     "children_segment",
     "decode_hotel",
     "has_children",
@@ -35,4 +36,5 @@ __all__ = [
     "payload_text",
     "stay_nights_conditions",
     "stay_type",
+    "utc_date",
 ]

@@ -32,6 +32,19 @@ def booking_date(text: Column | str) -> Column:
     return F.when(t.rlike(BOOKING_DATE_PATTERN), F.substring(t, 1, 10).try_cast("date"))
 
 
+def booking_time(text: Column | str) -> Column:
+    """Parse a booking time ``yyyy-MM-dd HH:mm:ss`` as written, whatever the session's time zone; else NULL."""
+    t = _col(text)
+    clock = F.substring(t, 12, 2).try_cast("int") * 3600 + F.substring(t, 15, 2).try_cast("int") * 60
+    seconds = F.unix_date(booking_date(t)).cast("bigint") * 86400 + clock + F.substring(t, 18, 2).try_cast("int")
+    return F.when(F.length(t) == 19, F.timestamp_seconds(seconds))
+
+
+def utc_date(time: Column | str) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(time)) / 86400).cast("int"))
+
+
 def nights(check_in: Column | str = "srch_ci", check_out: Column | str = "srch_co") -> Column:
     """Nights from check-in to check-out; zero and negative stays are kept, unreadable dates give NULL."""
     return F.datediff(booking_date(check_out), booking_date(check_in))

@@ -39,13 +39,16 @@ def is_json_object(text: Column | str) -> Column:
 
     Spark's parser stops after the first value and takes strings in single quotes.
     Inside an array the text must be followed by the next element, so anything
-    after the object shows; a single quote may only stand inside a string.
+    after the object shows.  That element is a hash of the text itself: no text
+    can close the array early and supply the element too.  A single quote may
+    only stand inside a string.
     """
     t = _col(text)
-    elements = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]")))
+    mark = F.hex(F.xxhash64(t))
+    followed = F.get_json_object(F.concat(F.lit("["), t, F.lit(',"'), mark, F.lit('"]')), "$[1]") == mark
     outside = F.regexp_replace(t, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
     strict = ~F.contains(t, F.lit("'")) | ~F.contains(outside, F.lit("'"))
-    one = t.rlike(r"\A\s*\{") & F.coalesce(elements == 2, F.lit(False)) & strict
+    one = t.rlike(r"\A\s*\{") & F.coalesce(followed, F.lit(False)) & strict
     return F.when(t.isNull(), F.lit(None).cast("boolean")).otherwise(one)
 
 

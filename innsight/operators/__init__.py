@@ -9,6 +9,8 @@ from innsight.operators.bookings import (
     segmented_stays,
     with_nights,
 )
+from innsight.operators.clean import clean_bookings
+from innsight.operators.hotel_versions import bookings_with_hotel_version, current_hotels
 from innsight.operators.hotels import (
     climate_from_messages,
     cool_hotels,
@@ -20,6 +22,13 @@ from innsight.operators.hotels import (
     weather_coverage,
     with_integer_key,
 )
+from innsight.operators.occupancy import (
+    hotel_idle_periods,
+    hotel_peak_occupancy,
+    monthly_hotel_demand,
+    occupied_nights,
+)
+from innsight.operators.percentiles import booking_measures, booking_percentiles, summarise_measures
 from innsight.operators.popularity import (
     attach_hotel_details,
     exclude_hotels,
@@ -59,15 +68,20 @@ __all__ = [
     "arrival_impact",
     "attach_hotel_details",
     "booking_arrival_kinds",
+    "booking_measures",
     "booking_nights",
+    "booking_percentiles",
     "booking_stay_report",
     "booking_stay_types",
+    "bookings_with_hotel_version",
     "children_unassigned_bookings",
     "classified_stays",
+    "clean_bookings",
     "climate_by_stay_dates",
     "climate_from_messages",
     "conflicting_hotel_messages",
     "cool_hotels",
+    "current_hotels",
     "decode_hotel_messages",
     "distinct_hotels",
     "duplicate_bookings",
@@ -76,13 +90,17 @@ __all__ = [
     "exclude_hotels",
     "hotel_climate",
     "hotel_climate_fahrenheit",
+    "hotel_idle_periods",
+    "hotel_peak_occupancy",
     "hotel_stay_profile",
     "hotel_total_days",
     "hotels_from_messages",
     "join_climate",
     "lookup_stay_report",
     "malformed_hotel_messages",
+    "monthly_hotel_demand",
     "noncanonical_hotel_ids",
+    "occupied_nights",
     "popular_hotel_totals",
     "popular_hotels_climate",
     "popular_hotels_climate_from",
@@ -93,6 +111,7 @@ __all__ = [
     "segment_stay_report",
     "segmented_stays",
     "stay_report",
+    "summarise_measures",
     "unknown_hotel_bookings",
     "unpopular_hotels",
     "weather_coverage",

@@ -7,13 +7,13 @@ nothing, ids sent with conflicting documents and bookings delivered twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innsight.functions import decode_hotel, hotel_id_as_integer, is_json_object, nights, payload_text, stay_nights_conditions
 from innsight.operators.hotels import hotels_from_messages
 from innsight.operators.popularity import hotel_total_days
-from innsight.schemas import BOOKING_COLUMNS, POPULARITY_THRESHOLD, STAY_COLUMNS
+from innsight.schemas import BOOKING_COLUMNS, LONGEST_STAY, POPULARITY_THRESHOLD, STAY_COLUMNS
 
 # Reasons a stay cannot be classified.
 UNREADABLE_DATE = "unreadable_date"
@@ -35,14 +35,18 @@ MALFORMED = "malformed"
 NO_ID = "no_id"
 
 
-def err_data_bookings(bookings: DataFrame) -> DataFrame:
-    """Bookings whose stay cannot be classified, with the reason."""
-    n = nights("srch_ci", "srch_co")
-    problem = (
+def stay_problem(n: Column) -> Column:
+    """Why a stay of ``n`` nights cannot be classified; NULL when it can."""
+    return (
         F.when(n.isNull(), F.lit(UNREADABLE_DATE))
         .when(n <= 0, F.lit(NON_POSITIVE))
-        .when(n >= 29, F.lit(TOO_LONG))
+        .when(n > LONGEST_STAY, F.lit(TOO_LONG))
     )
+
+
+def err_data_bookings(bookings: DataFrame) -> DataFrame:
+    """Bookings whose stay cannot be classified, with the reason."""
+    problem = stay_problem(nights("srch_ci", "srch_co"))
     return bookings.select("id", "hotel_id", "srch_ci", "srch_co", problem.alias("problem")).where(
         F.col("problem").isNotNull()
     )

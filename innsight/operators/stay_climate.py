@@ -10,34 +10,27 @@ from innsight.operators.hotels import hotels_from_messages
 
 
 def climate_by_stay_dates(bookings: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per hotel document and pair of stay dates: the mean temperature of the stay and of all readings.
+    """Per booking and matching hotel document: mean temperature of the stay and of all readings.
 
     A reading belongs to a stay when its date is the check-in date or later
-    and before the check-out date, so each night counts once.  ``readings``
-    is their number; ``stay_celsius`` is NULL when there are none or one of
-    them has no temperature.  ``bookings`` counts the bookings with these
-    dates.  Bookings without a hotel, with unreadable dates or without a
-    night are left out, as are hotels that the feed does not know.
+    and before the check-out date, so each night counts once.
+    ``stay_weather_celsius`` is NULL when there are none, as for unreadable
+    dates, or when one of them has no temperature.  Repeated bookings stay;
+    bookings of hotels that the feed does not know are left out.
 
-    Bookings are reduced to distinct stays before the join, so a hot hotel
-    brings at most one row per pair of dates, and the readings of a stay are
+    Reading dates are parsed once per hotel, and the readings of a stay are
     picked from the hotel's array without pairing rows.
     """
-    stays = (
-        bookings.select("hotel_id", booking_date("srch_ci").alias("check_in"), booking_date("srch_co").alias("check_out"))
-        .where(F.col("hotel_id").isNotNull() & (F.col("check_in") < F.col("check_out")))
-        .groupBy("hotel_id", "check_in", "check_out")
-        .agg(F.count(F.lit(1)).alias("bookings"))
-    )
-    days = F.transform("avgWeathers", lambda r: F.struct(r["date"].try_cast("date").alias("day"), r["tmp_c"].alias("tmp_c")))
+    days = F.transform("avgWeathers", lambda r: F.struct(booking_date(r["date"]).alias("day"), r["tmp_c"].alias("tmp_c")))
     hotels = hotels_from_messages(messages, join_key="id_text").select(
         hotel_id_as_integer("id_text").alias("hotel_key"), days.alias("days"), mean_celsius("avgWeathers").alias("avg_weather_celsius")
     )
+    stays = bookings.select(
+        "id", "hotel_id", "srch_ci", "srch_co", booking_date("srch_ci").alias("check_in"), booking_date("srch_co").alias("check_out")
+    )
     inside = F.filter("days", lambda r: (r["day"] >= F.col("check_in")) & (r["day"] < F.col("check_out")))
-    joined = stays.join(hotels, F.col("hotel_id") == F.col("hotel_key")).withColumn("inside", inside)
-    return joined.select(
-        "hotel_id", "check_in", "check_out", "bookings",
-        F.when(F.col("inside").isNull(), 0).otherwise(F.size("inside")).alias("readings"),
-        mean_celsius("inside").alias("stay_celsius"),
-        "avg_weather_celsius",
+    return (
+        stays.join(hotels, F.col("hotel_id") == F.col("hotel_key"))
+        .withColumn("inside", inside)
+        .select("id", "hotel_id", "srch_ci", "srch_co", mean_celsius("inside").alias("stay_weather_celsius"), "avg_weather_celsius")
     )

@@ -206,5 +206,31 @@ def arrival_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hotel_climate_by_stay_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per hotel document and stay dates: mean temperature of the stay's days next to the mean of all readings."""
+    """Per booking and matching hotel document: mean temperature of the stay's days next to the mean of all readings."""
     return ops.climate_by_stay_dates(bookings_table(spark, tables_dir), hotel_messages_table(spark, tables_dir))
+
+
+def current_hotels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest usable document of each hotel, so that hotels sent in several versions do not multiply rows."""
+    return ops.current_hotels(hotel_messages_table(spark, tables_dir))
+
+
+def bookings_with_hotel_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings of both drops with the hotel document that was valid on the check-in day."""
+    both = bookings_table(spark, tables_dir).unionByName(bookings_table(spark, tables_dir, "booking_arrivals"))
+    return ops.bookings_with_hotel_version(both, hotel_messages_table(spark, tables_dir))
+
+
+def hotel_idle_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of nights between each hotel's first and last booked night that no stay occupies."""
+    return ops.hotel_idle_periods(bookings_table(spark, tables_dir))
+
+
+def hotel_peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most bookings each hotel had on one night, the first such night and their number."""
+    return ops.hotel_peak_occupancy(bookings_table(spark, tables_dir))
+
+
+def monthly_hotel_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nights booked per hotel and month, the rank in that month and the month's mean temperature."""
+    return ops.monthly_hotel_demand(bookings_table(spark, tables_dir), hotel_messages_table(spark, tables_dir))

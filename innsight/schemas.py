@@ -93,6 +93,9 @@ STAY_NIGHTS = [
     (LONG_STAY, 15, 28),
 ]
 
+# Stays of 1 to this many nights are real; longer ones are err_data and occupy no room.
+LONGEST_STAY = max(high for _, _, high in STAY_NIGHTS)
+
 # Report column order of the five counters.
 STAY_COLUMNS = [STANDARD_STAY, EXTENDED_STAY, SHORT_STAY, LONG_STAY, ERR_DATA]
 

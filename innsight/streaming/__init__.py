@@ -1,4 +1,4 @@
-"""Structured Streaming: sinks, drains and the streaming stay reports."""
+"""Structured Streaming: sinks, drains and versioned tables that batches are merged into."""
 
 from innsight.streaming.sinks import (
     AVAILABLE_NOW,
@@ -6,18 +6,19 @@ from innsight.streaming.sinks import (
     append_rows,
     drain,
     print_each_batch,
-    read_upserted,
     replace_each_batch,
-    upsert_each_batch,
 )
+from innsight.streaming.versions import VersionedTable, combined_rows, merge_each_batch, newest_rows
 
 __all__ = [
     "AVAILABLE_NOW",
+    "VersionedTable",
     "append_each_batch",
     "append_rows",
+    "combined_rows",
     "drain",
+    "merge_each_batch",
+    "newest_rows",
     "print_each_batch",
-    "read_upserted",
     "replace_each_batch",
-    "upsert_each_batch",
 ]

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from innsight.sources.formats import resolve_format
@@ -19,7 +18,8 @@ from innsight.sources.formats import resolve_format
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _writer(df: DataFrame, checkpoint: str, output_mode: str, trigger: dict | None, name: str | None):
+def stream_writer(df: DataFrame, checkpoint: str, output_mode: str, trigger: dict | None, name: str | None):
+    """A stream writer with its checkpoint, output mode and trigger set; the sink is still to choose."""
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if trigger:
         w = w.trigger(**trigger)
@@ -58,7 +58,7 @@ def replace_each_batch(
         finally:
             rows.unpersist()
 
-    return _writer(df, checkpoint, output_mode, trigger, name).foreachBatch(write).start()
+    return stream_writer(df, checkpoint, output_mode, trigger, name).foreachBatch(write).start()
 
 
 def append_each_batch(
@@ -82,32 +82,7 @@ def append_each_batch(
         rows = transform(batch) if transform else batch
         rows.write.format(out_fmt).mode("overwrite").save(f"{path}/batch_id={batch_id}")
 
-    return _writer(df, checkpoint, output_mode, trigger, name).foreachBatch(write).start()
-
-
-def upsert_each_batch(
-    df: DataFrame,
-    path: str,
-    checkpoint: str,
-    trigger: dict | None = AVAILABLE_NOW,
-    name: str | None = None,
-) -> StreamingQuery:
-    """Upsert the rows each micro-batch changes into a keyed table at ``path``.
-
-    The table is kept as a change log, one partition per batch; readers take
-    the latest row per key with :func:`read_upserted`.  Rows of keys a batch
-    does not touch are left as they are, and writes are proportional to the
-    changes, not to the table.
-    """
-    return append_each_batch(df, path, checkpoint, output_mode="update", trigger=trigger, name=name)
-
-
-def read_upserted(spark: SparkSession, path: str, keys: list[str], fmt: str = "parquet") -> DataFrame:
-    """The current table written by :func:`upsert_each_batch`: the latest row of each key."""
-    log = spark.read.format(resolve_format(fmt)).load(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("row"))
-    return latest.select(*keys, *[F.col("row")[c].alias(c) for c in values])
+    return stream_writer(df, checkpoint, output_mode, trigger, name).foreachBatch(write).start()
 
 
 def append_rows(
@@ -119,7 +94,7 @@ def append_rows(
     name: str | None = None,
 ) -> StreamingQuery:
     """Append a row stream to files; the file sink's log makes each row land exactly once."""
-    w = _writer(df, checkpoint, "append", trigger, name)
+    w = stream_writer(df, checkpoint, "append", trigger, name)
     return w.format(resolve_format(fmt)).option("path", path).start()
 
 
@@ -139,7 +114,7 @@ def print_each_batch(
     ``batch_id=N`` folders, so what was shown can be audited later.
     """
     if record_path is None:
-        w = _writer(df, checkpoint, output_mode, trigger, name)
+        w = stream_writer(df, checkpoint, output_mode, trigger, name)
         return w.format("console").option("numRows", num_rows).option("truncate", "false").start()
 
     def show(batch: DataFrame, batch_id: int) -> None:
@@ -151,7 +126,7 @@ def print_each_batch(
         finally:
             shown.unpersist()
 
-    return _writer(df, checkpoint, output_mode, trigger, name).foreachBatch(show).start()
+    return stream_writer(df, checkpoint, output_mode, trigger, name).foreachBatch(show).start()
 
 
 def drain(query: StreamingQuery, stops_by_itself: bool = True) -> StreamingQuery:

@@ -66,7 +66,7 @@ def test_hotel_json_is_parsed_once(spark, data_root, name):
     df = getattr(tables, name)(spark, str(data_root / "sf0.001"))
     df.write.format("noop").mode("overwrite").save()
     final = plan_text(df, "simple").split("== Initial Plan ==")[0]
-    assert final.count("from_json(") == 1 and final.count("lengthOfJsonArray") == 1
+    assert final.count("from_json(") == 1 and final.count("get_json_object(") == 1
     assert "SortAggregate" not in final
 
 

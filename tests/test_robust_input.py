@@ -43,7 +43,7 @@ def test_a_stream_takes_files_with_old_dates(spark, scratch):
 
 @pytest.mark.parametrize(("text", "hotel"), [
     ('{"id": "1"}', "1"), (' {"id": "it\'s"} ', "it's"), ('{"id": "1"} x', None), ('{"id": "1"}{"id": "2"}', None),
-    ('{"id": "1"}]', None), ("{'id': '5'}", None), ('{"id": \'5\'}', None), ('[{"id": "1"}]', None), ('{"id": "1"', None),
+    ('{"id": "1"}]', None), ('{"id": "1"},0]', None), ('{"id": "1"},5] junk', None), ("{'id': '5'}", None), ('{"id": \'5\'}', None), ('[{"id": "1"}]', None), ('{"id": "1"', None),
 ])
 def test_only_one_complete_object_is_a_hotel(spark, text, hotel):
     found = spark.createDataFrame([(text,)], "value string").select(decode_hotel(F.col("value").cast("binary")).alias("h"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import rows
 from innsight import operators as ops
 
@@ -11,19 +9,15 @@ from innsight import operators as ops
 def test_readings_of_a_stay_run_from_check_in_to_the_day_before_check_out(spark):
     stays = [
         (1, 7, "2024-05-01", "2024-05-03", 0), (2, 7, "2024-05-01", "2024-05-03 10:00:00", 1),
-        (3, 7, "2024-05-04", "2024-05-06", 0), (4, 7, "2024-06-01", "2024-06-02", 0),
+        (2, 7, "2024-05-01", "2024-05-03 10:00:00", 1), (3, 7, "2024-05-04", "2024-05-06", 0), (4, 7, "2024-06-01", "2024-06-02", 0),
         (5, 7, "2024-05-02", "2024-05-02", 0), (6, None, "2024-05-01", "2024-05-02", 0),
         (7, 7, "n/a", "2024-05-02", 0), (8, 99, "2024-05-01", "2024-05-02", 0), (9, 8, "2024-05-01", "2024-05-02", 0),
     ]
     # Readings from 2024-05-01 on, one a day; hotel 8 has none.
     hotels = [rows.hotel_doc("007", [10.0, 20.0, 40.0, None]), rows.hotel_doc("8"), "{", None]
     found = ops.climate_by_stay_dates(rows.bookings(spark, stays), rows.messages(spark, hotels)).collect()
-    day = dt.date
-    assert sorted(map(tuple, found)) == [
-        (7, day(2024, 5, 1), day(2024, 5, 3), 2, 2, 15.0, None),
-        (7, day(2024, 5, 4), day(2024, 5, 6), 1, 1, None, None),
-        (7, day(2024, 6, 1), day(2024, 6, 2), 1, 0, None, None),
-        (8, day(2024, 5, 1), day(2024, 5, 2), 1, 0, None, None),
+    assert sorted((r.id, r.stay_weather_celsius, r.avg_weather_celsius) for r in found) == [
+        (1, 15.0, None), (2, 15.0, None), (2, 15.0, None), (3, None, None), (4, None, None), (5, None, None), (7, None, None), (9, None, None),
     ]
 
 

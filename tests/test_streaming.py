@@ -13,7 +13,7 @@ from innsight.plans import stream_jobs, streaming_job
 from innsight.plans.tables import bookings_table, hotel_messages_table
 from innsight.schemas import BOOKING_COLUMNS
 from innsight.sources import AVRO_CLASS, read_bookings
-from innsight.streaming import drain, read_upserted, replace_each_batch
+from innsight.streaming import VersionedTable, drain, replace_each_batch
 from rows import bookings, hotel_doc, messages
 
 ONE_FILE = {"max_files_per_trigger": 1}
@@ -106,7 +106,7 @@ def test_upserted_table_equals_batch_report(spark, tmp_path, data_root):
     drain(stream_jobs.start_stay_report_merge(*args, **ONE_FILE))
     add_file(bookings_table(spark, sf, "booking_arrivals"), src)
     drain(stream_jobs.start_stay_report_merge(*args, **ONE_FILE))
-    table = read_upserted(spark, str(tmp_path / "table"), ["hotel_id"])
+    table = VersionedTable(str(tmp_path / "table")).read(spark)
     everything = bookings_table(spark, sf).unionByName(bookings_table(spark, sf, "booking_arrivals"))
     assert rows_of(table) == rows_of(ops.stay_report(ops.booking_stay_types(everything)))
 
