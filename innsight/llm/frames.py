@@ -29,12 +29,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def attach(df: DataFrame, small: DataFrame, on: Column, how: str = "left") -> DataFrame:
-    """Join `small` to `df`: by broadcast if its counted rows are few, else by a shuffle.
+def attach(df: DataFrame, small: DataFrame, on: Column, how: str = "left", rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join `small` to `df`: by broadcast if its counted rows are at most `rows`, else by a shuffle.
 
     `small` should be checkpointed or cheap, as it is counted first. Its rows must be narrow.
     """
-    few = small.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    few = small.limit(rows + 1).count() <= rows
     return df.join(F.broadcast(small) if few else small, on, how)
 
 

@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import decontamination, extraction, frames, language, mixing, passages, quality, sharding, similarity, tokens, toxicity
+from innsight.llm import (
+    alignment,
+    decontamination,
+    extraction,
+    frames,
+    language,
+    mixing,
+    negatives,
+    passages,
+    quality,
+    sharding,
+    similarity,
+    tokencounts,
+    tokens,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -111,3 +127,31 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of each document inside passages of 50 bytes or more that earlier documents have, and what is left."""
     left = passages.remove_passages(table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups and links between the tokens that a byte-level and a piece vocabulary give each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    vocabularies = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    return alignment.align_documents(table(spark, tables_dir, "documents"), *vocabularies)
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector: other labels that score 50 to 95 % of a positive.
+
+    A seventh of the labels is moved on by one first, so that near vectors with different labels exist.
+    """
+    rows = table(spark, tables_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine_negatives(rows.withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a context of 1024 tokens."""
+    docs = table(spark, tables_dir, "documents")
+    counted = docs.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        tokencounts.token_count(F.col("text"), tokens.default_tokenizer()).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
