@@ -1,8 +1,9 @@
 """Main text of web pages by two passes over their blocks.
 
 A page is cut into blocks at block-level tags. The first pass decides blocks on their own: by the part of the
-page that they stand in, by the share of their text inside links, and by length and density of stop words. The
-second gives short, undecided blocks the label of their nearest decided neighbours.
+page that they stand in, by the share of their text inside links, and by length and density of stop words. On a
+page in a language without stop words here, length and links alone decide. The second pass gives short, undecided
+blocks the label of their nearest decided neighbours.
 """
 
 from __future__ import annotations
@@ -30,8 +31,12 @@ STOP_WORDS = frozenset(
 )
 #: A block with at least this share of stop words reads like prose.
 STOP_DENSITY = 0.25
-#: A block with at least this many characters and enough stop words is text without regard to its neighbours.
+#: Stop words are no measure for a page whose long blocks have a smaller share of them than this.
+KNOWN_LANGUAGE = 0.12
+#: A block with at least this many letters and enough stop words is text without regard to its neighbours.
 LONG = 70
+#: Characters that say about as much as three letters: those of Chinese, Japanese and Korean.
+DENSE_SCRIPT = re.compile("[\u2e80-\u9fff\uac00-\ud7af\uf900-\ufaff]")
 #: A block with more than this share of its characters in links is navigation.
 LINK_DENSITY = 0.5
 
@@ -179,14 +184,31 @@ def blocks(html: str) -> list[Block]:
     return [b for b in found if b.text]
 
 
-def decide(block: Block) -> bool | None:
-    """First pass: True for main text, False for the rest, None where the block alone does not tell."""
-    size = len(block.text.replace(" ", ""))
-    if block.aside or block.linked > LINK_DENSITY * size:
-        return False
-    words = [w.strip(".,;:!?()\"'").lower() for w in block.text.split()]
-    dense = sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words)
-    return True if len(block.text) >= LONG and dense else None
+def length(text: str) -> int:
+    return len(text) + 2 * len(DENSE_SCRIPT.findall(text))
+
+
+def stop_words(text: str) -> tuple[int, int]:
+    """Number of stop words and of all words."""
+    words = [w.strip(".,;:!?()\"'").lower() for w in text.split()]
+    return sum(w in STOP_WORDS for w in words), len(words)
+
+
+def decide(page: list[Block]) -> None:
+    """First pass: True for main text, False for the rest, None where the block alone does not tell.
+
+    A list of links inside a main element may belong to the text, so its neighbours decide.
+    """
+    long = []
+    for block in page:
+        linked = block.linked > LINK_DENSITY * len(block.text.replace(" ", ""))
+        if block.aside or linked and not block.main:
+            block.good = False
+        elif not linked and length(block.text) >= LONG:
+            long.append((block, *stop_words(block.text)))
+    known = sum(stops for _, stops, _ in long) >= KNOWN_LANGUAGE * sum(words for *_, words in long)
+    for block, stops, words in long:
+        block.good = True if not known or stops >= STOP_DENSITY * words else None
 
 
 def set_aside(page: list[Block]) -> None:
@@ -227,8 +249,7 @@ def main_text(html: str | None) -> str:
     page without any main element and without a block of text found in the first pass, undecided blocks count.
     """
     page = blocks(html or "")
-    for block in page:
-        block.good = decide(block)
+    decide(page)
     set_aside(page)
     settled = [b.good for b in page]
     whole = not any(settled) and not any(b.main for b in page)
@@ -242,7 +263,7 @@ def main_text(html: str | None) -> str:
     for block, good, later in zip(page, settled, reversed(following), strict=True):
         if good is None:
             near = {before.get(block.region), later} - {None}
-            block.good = near.pop() if len(near) == 1 else block.main or whole or (bool(near) and block.heading)
+            block.good = whole or (near.pop() if len(near) == 1 else block.main or (bool(near) and block.heading))
         elif not block.aside:
             before[block.region] = good
     return "\n".join(b.text for b in page if b.good)

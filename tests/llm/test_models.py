@@ -7,7 +7,7 @@ import time
 import pytest
 
 from innsight.llm import queries
-from innsight.llm.extraction import main_text
+from innsight.llm.extraction import extract_text, main_text
 from innsight.llm.language import identify, train
 from innsight.llm.toxicity import judge
 from innsight.llm.toxicity import train as train_toxicity
@@ -89,3 +89,35 @@ def test_unclosed_quotes_lose_no_text():
 def test_an_advert_stays_out_beside_an_article_of_odd_words():
     words = "Erung ieauver pfschber erververtz eneinen deseint " * 4
     assert main_text(f"<div class=ad>{PROSE}</div><article><p>{words}</p></article>") == words.strip()
+
+
+BAR = "<div><a href=/>Home</a> <a href=/n>News</a> <a href=/k>Contact</a></div>"
+# The same made-up news item in languages with and without stop words of their own.
+ITEMS = [
+    "The council has decided to build a bridge over the river so that people on both sides can get to work and to school faster.",
+    "Городской совет принял решение построить новый мост через реку, чтобы жители обоих берегов могли быстрее добираться до работы.",
+    "市议会决定在河上修建一座新桥，使两岸居民每天都能更快地上班和上学。工程将于明年春天开始，预计需要两年时间才能完成。",
+    "Kaupunginvaltuusto päätti rakentaa uuden sillan joen yli, jotta molempien rantojen asukkaat pääsisivät nopeammin töihin.",
+]
+
+
+@pytest.mark.parametrize("item", ITEMS)
+def test_articles_stay_whole_in_any_language_beside_link_bars(item):
+    lines = [item[:9], item, item[:20].strip(), item]
+    article = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{x}</p>" for x in lines[1:])
+    assert main_text(f"<body>{BAR}<div>{article}</div>{BAR}</body>") == "\n".join(lines)
+    short = f"<p>{item[:18].strip()}</p>"
+    assert main_text(f"<body>{BAR}<div>{short}</div></body>") == item[:18].strip()
+
+
+def test_a_list_of_sources_stays_in_its_article_and_menus_go():
+    sources = "<h2>Sources</h2><ul><li><a href=1>Bridge report</a></li><li><a href=2>Minutes</a></li></ul>"
+    menu = "<ul class=menu><li><a href=/>Home</a></li></ul>"
+    page = f"<body><nav>{BAR}</nav><article>{menu}<p>{PROSE}</p>{sources}</article>{BAR}</body>"
+    assert main_text(page) == f"{PROSE}\nSources\nBridge report\nMinutes"
+
+
+def test_pages_without_rows_or_with_other_columns(spark):
+    pages = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, f"<p>{PROSE}</p>", "c")], "page_id int, html string, text string")
+    assert [r.t for r in pages.orderBy("page_id").select(extract_text(pages["html"]).alias("t")).collect()] == ["", "", PROSE]
+    assert pages.limit(0).select(extract_text(pages["html"])).count() == 0
