@@ -128,11 +128,14 @@ class Encoder:
             return self.ids([text])[0] + self.end
         first, *rest = text.split(" ")
         pieces = [first, *[" " + x for x in rest]]
-        if new := [x for x in set(pieces) if x not in self.known]:
+        ids = list(map(self.known.get, pieces))
+        if None in ids:
+            new = {x for x, found in zip(pieces, ids, strict=True) if found is None}
             if len(self.known) > REMEMBERED:
-                self.known, new = {}, list(set(pieces))
-            self.learn(new)
-        return b"".join(map(self.known.__getitem__, pieces)) + self.end
+                self.known, new = {}, set(pieces)
+            self.learn(list(new))
+            ids = map(self.known.__getitem__, pieces)
+        return b"".join(ids) + self.end
 
 
 @lru_cache(maxsize=1)
