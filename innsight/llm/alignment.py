@@ -193,7 +193,8 @@ def align_documents(docs: DataFrame, path_a: str, path_b: str, id_column: str =
         .agg(F.count_if("best").alias("n_best"), F.sum("weight").alias("count_sum"))
     )
     zero = F.lit(0).cast("long")
-    return found.join(sums, F.col("row") == F.col("of_row"), "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"),
+    documents = found.withColumn("n_links", F.size("links").cast("long")).drop("links")  # so that links stay where they are
+    return documents.join(sums, F.col("row") == F.col("of_row"), "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links",
         F.coalesce("n_best", zero).alias("n_best"), F.coalesce("count_sum", zero).alias("count_sum"), "groups_sha256",
     )
