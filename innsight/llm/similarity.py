@@ -240,10 +240,10 @@ def compared(pairs: DataFrame, keyed: DataFrame, nodes: DataFrame, run: int, per
 def one_of_each(docs: DataFrame, run: int = 5, percent: int = 80) -> DataFrame:
     """One row of `docs` (with `doc_id` and `text`) for each component, the one with the smallest id."""
     found = similar_documents(docs, run, percent)
-    kept = found.where("key = first_key").groupBy(F.col("key").alias("kept_key")).agg(F.count("*").alias("n"))
+    kept = found.where("key = first_key").groupBy(F.col("key").alias("__kept")).agg(F.count("*").alias("__rows"))
     kept = checkpointed(kept)
-    key = row_key("doc_id", "text") == F.col("kept_key")
-    once = attach(docs, kept.where("n = 1"), key, "left_semi")
+    key = row_key("doc_id", "text") == F.col("__kept")
+    once = attach(docs, kept.where("__rows = 1"), key, "left_semi")
     # Rows that agree in id and text share a key; of these, one is taken.
-    again = attach(docs, kept.where("n > 1"), key, "inner").dropDuplicates(["kept_key"]).select(*docs.columns)
+    again = attach(docs, kept.where("__rows > 1"), key, "inner").dropDuplicates(["__kept"]).select(*docs.columns)
     return once.union(again)

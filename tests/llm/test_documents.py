@@ -124,7 +124,8 @@ def test_similar_documents_match_brute_force(docs, nothing):
         at = next(i for i, x in enumerate(ROWS) if x[0] == r.doc_id and len(sets[i]) == r.n_shingles)
         ids = [x[0] for x, g in zip(ROWS, group, strict=True) if g == group[at] and x[0] is not None]
         assert r.component_id == min(ids, default=None)
-    assert similarity.one_of_each(docs).count() == len(set(group))
+    named = docs.withColumn("n", F.lit(1)).withColumn("kept_key", F.lit(2)).withColumn("group", F.lit(3))
+    assert similarity.one_of_each(named).count() == len(set(group))
     assert similarity.similar_documents(nothing).count() == 0
 
 
