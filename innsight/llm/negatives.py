@@ -251,9 +251,10 @@ def mine_negatives(
     """
     columns = [F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("long").alias("label"), is_anchor.alias("asks")]
     index, references = indexed(rows.select(*columns, F.col(vector_column).cast("array<double>").alias("vector")))
-    # One anchor for each id, also where rows are repeated.
+    # One anchor for each id, also where rows are repeated. The alias makes its id another column than the rows' own,
+    # without which Spark drops one of them when only some columns of the result are asked for.
     anchor = F.min(F.struct("label", "vector", "cell", "angle")).alias("anchor")
-    anchors = checkpointed(index.where("asks").groupBy("id").agg(anchor).select("id", "anchor.*"))
+    anchors = checkpointed(index.where("asks").groupBy(F.col("id").alias("id")).agg(anchor).select("id", "anchor.*"))
     total, asked = index.count(), anchors.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     parts = max(-(-total // ROWS), min(cores, -(-total // 4096)), 1)

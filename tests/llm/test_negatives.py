@@ -45,8 +45,10 @@ def test_negatives_equal_brute_force(spark, monkeypatch, kind):
     monkeypatch.setattr(negatives, "ANCHORS", 8)
     rows = vectors(kind)
     table = spark.createDataFrame(rows, SCHEMA).repartition(4)
-    found = sorted(map(tuple, negatives.mine_negatives(table, F.col("vec_id") % 50 == 0).collect()))
+    mined = negatives.mine_negatives(table, F.col("vec_id") % 50 == 0)
+    found = sorted(map(tuple, mined.collect()))
     assert found == brute_force(rows) and found
+    assert mined.count() == len(found)
 
 
 def test_no_rows_have_no_negatives(spark):
