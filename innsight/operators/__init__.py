@@ -10,6 +10,8 @@ from innsight.operators.bookings import (
     with_nights,
 )
 from innsight.operators.clean import clean_bookings
+from innsight.operators.destinations import demand_by_temperature, destination_report
+from innsight.operators.guests import guest_retention
 from innsight.operators.hotel_versions import bookings_with_hotel_version, current_hotels
 from innsight.operators.hotels import (
     climate_from_messages,
@@ -83,11 +85,14 @@ __all__ = [
     "cool_hotels",
     "current_hotels",
     "decode_hotel_messages",
+    "demand_by_temperature",
+    "destination_report",
     "distinct_hotels",
     "duplicate_bookings",
     "enriched_stay_report",
     "err_data_bookings",
     "exclude_hotels",
+    "guest_retention",
     "hotel_climate",
     "hotel_climate_fahrenheit",
     "hotel_idle_periods",

@@ -17,13 +17,13 @@ from innsight.operators.hotel_versions import keyed_current_hotels
 from innsight.schemas import LONGEST_STAY
 
 
-def stay_dates(bookings: DataFrame) -> DataFrame:
-    """Stays that occupy a hotel: ``id``, ``hotel_id``, ``check_in`` and ``check_out`` as dates.
+def stay_dates(bookings: DataFrame, *columns: str) -> DataFrame:
+    """Stays that occupy a hotel: ``id``, ``hotel_id``, more ``columns``, ``check_in`` and ``check_out`` as dates.
 
     Rows without a hotel, with unreadable dates or with other than 1 to 28 nights are left out.
     """
     dated = bookings.where(F.col("hotel_id").isNotNull()).select(
-        "id", "hotel_id", booking_date("srch_ci").alias("check_in"), booking_date("srch_co").alias("check_out")
+        "id", "hotel_id", *columns, booking_date("srch_ci").alias("check_in"), booking_date("srch_co").alias("check_out")
     )
     return dated.where(F.datediff("check_out", "check_in").between(1, LONGEST_STAY))
 
@@ -51,15 +51,17 @@ def hotel_idle_periods(bookings: DataFrame) -> DataFrame:
     )
 
 
-def separate_stays(bookings: DataFrame) -> DataFrame:
+def separate_stays(bookings: DataFrame, *columns: str) -> DataFrame:
     """Stays cut so that those of one booking id and hotel never overlap, covering the same nights.
 
     A booking sent again, with the same or other dates, then counts once for
     each night.  Of the versions that begin on one day the longest is kept;
-    each later one starts where the earlier ones end.
+    each later one starts where the earlier ones end.  Versions that differ in
+    one of ``columns`` are cut apart from each other.
     """
-    longest = stay_dates(bookings).groupBy("hotel_id", "id", "check_in").agg(F.max("check_out").alias("check_out"))
-    earlier = Window.partitionBy("hotel_id", "id").orderBy("check_in").rowsBetween(Window.unboundedPreceding, -1)
+    keys = ["hotel_id", "id", *columns]
+    longest = stay_dates(bookings, *columns).groupBy(*keys, "check_in").agg(F.max("check_out").alias("check_out"))
+    earlier = Window.partitionBy(*keys).orderBy("check_in").rowsBetween(Window.unboundedPreceding, -1)
     start = F.greatest("check_in", F.max("check_out").over(earlier))
     return longest.withColumn("check_in", start).where("check_in < check_out")
 

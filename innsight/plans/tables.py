@@ -234,3 +234,18 @@ def hotel_peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_hotel_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nights booked per hotel and month, the rank in that month and the month's mean temperature."""
     return ops.monthly_hotel_demand(bookings_table(spark, tables_dir), hotel_messages_table(spark, tables_dir))
+
+
+def destination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotels, bookings, nights and most popular stay of every city, every country and overall."""
+    return ops.destination_report(bookings_table(spark, tables_dir), hotel_messages_table(spark, tables_dir))
+
+
+def demand_by_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings in the house with and without children by country and temperature, next to all hotel nights as warm."""
+    return ops.demand_by_temperature(bookings_table(spark, tables_dir), hotel_messages_table(spark, tables_dir))
+
+
+def guest_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the guests who first booked in a month, how many booked in each later month."""
+    return ops.guest_retention(bookings_table(spark, tables_dir))
