@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.llm.components import connected_components
@@ -180,14 +180,21 @@ def similar_documents(
     found = checkpointed(connected_components(links))
     first = first.union(tried)
 
+    # A pair is looked at once: with the first shingle that its prefixes share.
     placed, apart = still_apart(index, members, found)
+    before = Window.partitionBy("group", "component").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    apart = apart.withColumn("earlier", F.collect_list("shingle").over(before))
     outside = apart.where("component <> main").select(
-        "shingle", *(F.col(c).alias(f"outer_{c}") for c in ("group", "component", "size", "place", "sketch"))
+        "shingle", *(F.col(c).alias(f"outer_{c}") for c in ("group", "component", "size", "place", "sketch", "earlier"))
+    )
+    one_way = (F.col("component") == F.col("main")) | (
+        F.struct("group", "component") < F.struct(F.col("outer_group").alias("group"), F.col("outer_component").alias("component"))
     )
     near = apart.join(outside, "shingle").where(
-        (F.col("component") != F.col("outer_component")) & possible("", "outer_", percent)
+        (F.col("component") != F.col("outer_component")) & one_way & possible("", "outer_", percent)
+        & ~F.arrays_overlap("earlier", "outer_earlier")
     )
-    near = near.select("group", "component", "outer_group", "outer_component").distinct()
+    near = near.select("group", "component", "outer_group", "outer_component")
     outer = placed.select(*(F.col(c).alias(f"outer_{c}") for c in placed.columns))
     second = near.join(placed, ["group", "component"]).join(outer, ["outer_group", "outer_component"]).select(
         F.least("content", "outer_content").alias("a"), F.greatest("content", "outer_content").alias("b")
