@@ -74,33 +74,39 @@ def train(texts: list[str | None], labels: list[int], steps: int = 2000, rate: f
     Adagrad over `steps` small batches on the log likelihood of the noisy-or.
     Features that are not clearly associated with the label keep weight 0.
     """
-    docs, spread = [], np.zeros((2, FEATURES))
+    spread, sizes = np.zeros((2, FEATURES), np.int32), np.zeros(2, int)
     for text, label in zip(texts, labels, strict=True):
-        parts = [x for _, x in sentences(text)]
-        if parts:
-            at = np.cumsum([0, *(len(x.features) for x in parts[:-1])])
-            firsts = np.concatenate([x.firsts + k for x, k in zip(parts, at, strict=True)])
-            features = np.concatenate([x.features for x in parts])
-            spread[int(label), np.unique(features)] += 1
-            docs.append((features, firsts, int(label)))
+        found = [x.features for _, x in sentences(text)]
+        if found:
+            spread[int(label), np.unique(np.concatenate(found))] += 1
+            sizes[int(label)] += 1
     weights = np.zeros(FEATURES + 1, np.float32)
-    if not docs:
+    if not sizes.any():
         return weights
-    share = np.mean([y for *_, y in docs])
+    share = sizes[1] / sizes.sum()
     if share in (0, 1):
         weights[-1] = 8 if share else -8
         return weights
-    count, expected = spread.sum(axis=0), spread.sum(axis=0) * share
-    variance = expected * (1 - share) * (1 - count / len(docs))
-    common = np.flatnonzero((spread[1] - expected) ** 2 > MIN_ASSOCIATION * np.maximum(variance, 1e-9))
+    seen = np.flatnonzero(spread.any(axis=0))
+    count = spread[:, seen].sum(axis=0)
+    expected = count * share
+    variance = expected * (1 - share) * (1 - count / sizes.sum())
+    common = seen[(spread[1, seen] - expected) ** 2 > MIN_ASSOCIATION * np.maximum(variance, 1e-9)]
     place = np.full(FEATURES, -1, np.int32)
     place[common] = np.arange(len(common))
     # Of each document: its weighted features, the sentence of each, the number of sentences, the label.
+    # The texts are cut a second time for them, as all features of all texts would fill the driver's memory.
     kept = []
-    for features, firsts, label in docs:
-        sentence = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(features))))
-        here = place[features] >= 0
-        kept.append((place[features[here]], sentence[here], len(firsts), label))
+    for text, label in zip(texts, labels, strict=True):
+        features, sentence, count = [], [], 0
+        for _, found in sentences(text):
+            own = place[found.features]
+            here = np.flatnonzero(own >= 0)
+            features.append(own[here])
+            sentence.append(count + np.searchsorted(found.firsts, here, side="right") - 1)
+            count += len(found.firsts)
+        if count:
+            kept.append((np.concatenate(features), np.concatenate(sentence), count, int(label)))
     small = np.zeros(len(common) + 1, np.float32)
     # At first no text is toxic for its length alone, however many sentences it has.
     small[-1] = -np.log(20 * max(count for *_, count, _ in kept))
@@ -146,8 +152,8 @@ def toxicity_model(
     chosen = hashed_sample(known, label_column, id_column, SAMPLE)
     chosen = chosen.select(F.col(id_column).alias("__id"), F.col(label_column).alias("__label"))
     rows = attach(docs.select(id_column, text_column), chosen, F.col(id_column) == F.col("__id"), "inner")
-    rows = rows.select(text_column, "__label").toPandas()
-    return train(rows[text_column].tolist(), rows["__label"].tolist())
+    texts, known_labels = rows.select(text_column, "__label").toArrow().columns
+    return train(texts.to_pylist(), known_labels.to_pylist())
 
 
 def toxicity(text: Column, weights: np.ndarray) -> Column:
