@@ -34,6 +34,45 @@ def occupied_nights(bookings: DataFrame) -> DataFrame:
     return stay_dates(bookings).select("hotel_id", each.alias("night"), "id")
 
 
+def night_blocks(bookings: DataFrame) -> DataFrame:
+    """The nights of each stay as bits: one row ``(hotel_id, id, block, nights)`` per stay and block of 64 days.
+
+    Blocks are counted from 1970-01-01.  A stay touches at most two of them.
+    """
+    length = F.datediff("check_out", "check_in")
+    stays = stay_dates(bookings).select(
+        "hotel_id",
+        "id",
+        F.unix_date("check_in").alias("day"),
+        (F.call_function("shiftleft", F.lit(1).cast("long"), length) - 1).alias("bits"),
+        length.alias("length"),
+    )
+    block, offset = F.shiftright("day", 6), F.col("day").bitwiseAND(63)
+    beyond = F.when(offset + F.col("length") > 64, F.call_function("shiftrightunsigned", F.col("bits"), 64 - offset))
+    parts = F.inline(
+        F.array(
+            F.struct(block.alias("block"), F.call_function("shiftleft", F.col("bits"), offset).alias("nights")),
+            F.struct((block + 1).alias("block"), beyond.alias("nights")),
+        )
+    )
+    return stays.select("hotel_id", "id", parts).where("nights IS NOT NULL")
+
+
+def newly_occupied(blocks: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Bookings per hotel and night in ``blocks`` that ``earlier`` has not; both are as ``night_blocks`` makes them.
+
+    A booking id counts once per hotel and night however often it occurs.
+    Where ``blocks`` is small, ``earlier`` is read but not shuffled.
+    """
+    keys, none = ["hotel_id", "id", "block"], F.lit(0).cast("long")
+    known = earlier.join(blocks.select(*keys), keys, "left_semi")
+    both = blocks.select(*keys, "nights", none.alias("before")).union(known.select(*keys, none, "nights"))
+    fresh = both.groupBy(*keys).agg(F.bit_or("nights").bitwiseAND(F.bitwise_not(F.bit_or("before"))).alias("nights"))
+    days = fresh.where("nights <> 0").select("*", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("day"))
+    night = F.date_from_unix_date(F.col("block") * 64 + F.col("day"))
+    return days.where(F.getbit("nights", F.col("day")) == 1).groupBy("hotel_id", night.alias("night")).agg(F.count("*").alias("bookings"))
+
+
 def hotel_idle_periods(bookings: DataFrame) -> DataFrame:
     """Runs of nights between a hotel's first and last booked night that no stay occupies.
 

@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from innsight.streaming.sinks import AVAILABLE_NOW, stream_writer
 
@@ -108,6 +109,7 @@ def merge_each_batch(
     checkpoint: str,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    compare: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     write_first: Callable[[DataFrame, str, int], None] | None = None,
     starts_anew: bool = False,
     output_mode: str = "update",
@@ -116,7 +118,9 @@ def merge_each_batch(
 ) -> StreamingQuery:
     """Merge the rows of each micro-batch into ``table`` by the given rule.
 
-    ``prepare`` turns a batch into one row per key first.  Every version
+    ``prepare`` turns a batch into one row per key first.  ``compare`` does
+    so with the rows of all earlier batches at hand: it gets both, read from
+    files that are kept in the checkpoint folder.  Every version
     notes the query and batch that made it, so a batch that is repeated after
     a failure changes nothing.  ``write_first`` may store other rows of the
     batch before that; it gets the ids of the query and the batch and must
@@ -140,7 +144,14 @@ def merge_each_batch(
         if write_first:
             batch = batch.persist()
             write_first(batch, query, batch_id)
-        changes = prepare(batch) if prepare else batch
+        if compare:
+            history = f"{checkpoint}/history"
+            batch.write.mode("overwrite").parquet(f"{history}/batch={batch_id}")
+            kept = spark.read.schema(StructType([*batch.schema, StructField("batch", LongType())])).parquet(history)
+            now, before = (kept.where(rows).drop("batch") for rows in (F.col("batch") == batch_id, F.col("batch") < batch_id))
+            changes = compare(now, before)
+        else:
+            changes = prepare(batch) if prepare else batch
         table.publish(changes if last is None or anew else merge(table.read(spark), changes), query, batch_id)
         if write_first:
             batch.unpersist()

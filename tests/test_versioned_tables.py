@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import shutil
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -90,6 +91,20 @@ def test_occupancy_counts_a_booking_once_a_night_in_any_order(spark, tmp_path, d
         assert sorted(map(tuple, table.select("hotel_id", "night", "bookings").collect())) == expected
 
 
+def test_occupancy_holds_no_booking_in_memory_between_drops(spark, tmp_path):
+    # Versions of two bookings across blocks of 64 days, before and after 1970, and with gaps between them.
+    days = [date(1969, 10, 28), date(1969, 12, 20), date(1969, 12, 31), date(1970, 1, 1), date(1970, 2, 20), date(1970, 3, 5)]
+    lengths = [(i % 2, day, n) for i, day in enumerate(days) for n in (1, 9, 28, 29)]
+    stays = [(i, 7, str(day), str(day + timedelta(n)), 0) for i, day, n in lengths]
+    nights = {(i, day + timedelta(k)) for i, day, n in lengths if n < 29 for k in range(n)}
+    for drop in (stays[::3], stays[1::3], stays[::-1]):
+        source = drops(spark, tmp_path, "in", rows.bookings(spark, drop))
+        query = drain(stream_jobs.start_hotel_occupancy(spark, source, str(tmp_path / "t"), str(tmp_path / "c"), fmt="parquet"))
+        assert not query.lastProgress["stateOperators"]
+    found = VersionedTable(str(tmp_path / "t")).read(spark).collect()
+    assert sorted((r.night, r.bookings) for r in found) == sorted(Counter(night for _, night in nights).items())
+
+
 def test_percentiles_of_merged_summaries_are_near_the_true_ones(spark, tmp_path, data_root):
     both = [bookings_table(spark, str(data_root / "sf0.01"), t) for t in ("bookings", "booking_arrivals")]
     # One hotel with many values, whose summary cannot hold them all.
