@@ -32,7 +32,8 @@ MAGIC = 0x314B4F54
 #: Every so many set bits of the high part, one position is stored.
 SAMPLED = 256
 #: Ids of pieces of text that a worker remembers, at most; then it starts afresh.
-REMEMBERED = 1_000_000
+#: More take memory from the tasks that follow and save no time: rare pieces seldom come back.
+REMEMBERED = 250_000
 
 
 @dataclass

@@ -234,6 +234,14 @@ def test_pieces_encoded_together_equal_whole_texts():
         assert ids == [*library.encode(text, add_special_tokens=False).ids, 2], text
 
 
+def test_an_encoder_forgets_rare_pieces():
+    encoder = tokens.Encoder(tokens.default_tokenizer(), 2)
+    for text in (" ".join(map(str, range(n, n + 50_000))) for n in range(0, 400_000, 50_000)):
+        ids = np.frombuffer(encoder.encode(text), encoder.kind)
+        assert encoder.tokenizer.decode(ids[:-1].tolist()) == text
+        assert len(encoder.known) <= 300_001
+
+
 def test_boundaries_give_back_every_number():
     values = np.cumsum(np.random.default_rng(1).integers(0, 5000, 2000)).astype(np.uint64)
     marks = tokens.Boundaries.of(values)
