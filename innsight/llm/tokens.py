@@ -17,14 +17,17 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from innsight.llm.frames import checkpointed
 
@@ -34,6 +37,14 @@ SAMPLED = 256
 #: Ids of pieces of text that a worker remembers, at most; then it starts afresh.
 #: More take memory from the tasks that follow and save no time: rare pieces seldom come back.
 REMEMBERED = 250_000
+#: Pieces encoded in one call of the library.
+TOGETHER = 10_000
+#: Bytes of text whose pieces are looked up together.
+PART = 1 << 22
+#: Marks that often follow a word.
+MARKS = ".,;:!?"
+#: Any white space, with the separators U+001C to U+001F.
+WHITE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
 @dataclass
@@ -83,11 +94,12 @@ def padded_bits(bits: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Token ids of texts as bytes, by a `tokenizers` file.
+    """Token ids of texts, by a `tokenizers` file.
 
-    The byte-level pattern never joins a space to what stands before it, so a text may be cut before any single
-    space between two other characters. Most pieces are frequent words, and their ids are remembered. Names of
-    special tokens inside a text are encoded as the library does by default.
+    The byte-level pattern joins a space to the word behind it and never to what stands before it, so a text may be
+    cut before a space unless white space stands on both sides of it. Each different piece of many texts is encoded
+    once, and frequent ones are remembered. Names of special tokens inside a text are encoded as the library does by
+    default.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -96,47 +108,86 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.kind).tobytes()
+        # For single words of ASCII letters, which need no pattern to find them.
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = CharDelimiterSplit(" ")
         self.known: dict[str, bytes] = {}
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         before = self.tokenizer.pre_tokenizer
         plain = self.tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in str(before)
-        # Texts that must be encoded as a whole: with neighbouring white space or a special token, or all of them.
-        self.whole = re.compile("|".join([r"\s\s", *map(re.escape, special)]) if plain else "")
+        # Texts that must be encoded as a whole: with a space between white space or a special token, or all of them.
+        self.whole = "|".join([f"{WHITE} (?:{WHITE}|$)", *map(re.escape, filter(None, special))]) if plain else ""
         # Tokens that begin with a space, which byte-level vocabularies write as U+0120.
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, self.kind).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
-    def learn(self, pieces: list[str]) -> None:
-        """Remember the ids of `pieces`: of most from one call, as each begins with the only space in it."""
-        joined = [x for x in pieces if x[:1] == " " and not x[-1].isspace()]
-        if joined:
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids)
-            starts = np.flatnonzero(self.opens[ids]) * self.kind.itemsize
-            data, ends = ids.astype(self.kind).tobytes(), [*starts[1:].tolist(), len(ids) * self.kind.itemsize]
-            self.known.update(zip(joined, [data[a:b] for a, b in zip(starts.tolist(), ends, strict=True)], strict=True))
-        if others := [x for x in pieces if x not in self.known]:
-            self.known.update(zip(others, self.ids(others), strict=True))
+    def joined(self, tokenizer: Tokenizer, pieces: list[str], space: str) -> Iterator[bytes]:
+        """The ids of `pieces`, many from one call, as each begins with the only space in it; `space` is written for it."""
+        for part in (pieces[i : i + TOGETHER] for i in range(0, len(pieces), TOGETHER)):
+            text = "".join(part).replace(" ", space)
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+            starts, data = (np.flatnonzero(self.opens[ids]) * self.kind.itemsize).tolist(), ids.tobytes()
+            yield from map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)]))
+
+    def look_up(self, pieces: list[str]) -> list[bytes]:
+        """The ids of different `pieces`, each of which begins with a space."""
+        ids = list(map(self.known.get, pieces))
+        new = [x for x, found in zip(pieces, ids, strict=True) if found is None]
+        # Marks behind a letter or digit are words of their own, so the word before them is encoded once for all.
+        stems = [x.rstrip(MARKS) for x in new]
+        stems = [s if "0" <= s[-1] < "\u0250" and s[-1].isalnum() else x for s, x in zip(stems, new, strict=True)]
+        unknown = set(stems) - self.known.keys()
+        plain = [x for x in unknown if x.isascii() and x[1:].isalpha()]
+        ends_white = [x for x in unknown if x[-1].isspace()]
+        others = list(unknown.difference(plain, ends_white))
+        found = dict(zip(plain, self.joined(self.words, plain, " \u0120"), strict=True))
+        found.update(zip(others, self.joined(self.tokenizer, others, " "), strict=True))
+        found.update((x, self.ids(x).tobytes()) for x in ends_white)
+        marks = {x: self.ids(x).tobytes() for x in {x[len(s) :] for s, x in zip(stems, new, strict=True)}}
+        own = [(found.get(s) or self.known[s]) + marks[x[len(s) :]] for s, x in zip(stems, new, strict=True)]
+        if len(self.known) + len(own) > REMEMBERED:
+            self.known = {}
+        self.known.update(zip(new, own, strict=True))
+        rest = iter(own)
+        return [next(rest) if x is None else x for x in ids]
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all `texts` behind each other, the end id after each text, and how many each text has."""
+        texts = texts.fill_null("")
+        whole = pc.match_substring_regex(texts, self.whole)
+        split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        words = split.flatten().dictionary_encode()
+        # No space stands before the first piece of a text, which may be all of it.
+        firsts = pc.if_else(whole, texts, pc.list_element(split, 0)).to_pylist()
+        pieces = pc.binary_join_element_wise("", words.dictionary, " ").to_numpy(zero_copy_only=False).tolist()
+        ids = [*self.look_up(pieces), *(self.ids(x).tobytes() for x in firsts), self.end]
+        counts = pc.list_value_length(split).to_numpy()
+        starts = np.cumsum(counts) - counts
+        pieces = words.indices.to_numpy().copy()
+        pieces[starts] = len(words.dictionary) + np.arange(len(texts))
+        pieces = np.insert(pieces, starts + counts, len(ids) - 1)
+        sizes = np.array(list(map(len, ids))) // self.kind.itemsize
+        own = sizes[pieces]
+        shift = (np.cumsum(sizes) - sizes)[pieces] - (np.cumsum(own) - own)
+        data = np.frombuffer(b"".join(ids), self.kind)[np.repeat(shift, own) + np.arange(own.sum())]
+        return data, np.add.reduceat(own, starts + np.arange(len(texts)))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of `text` and the end id; only the end id for a NULL or empty text."""
-        if not text:
-            return self.end
-        if self.whole.search(text):
-            return self.ids([text])[0] + self.end
-        first, *rest = text.split(" ")
-        pieces = [first, *[" " + x for x in rest]]
-        ids = list(map(self.known.get, pieces))
-        if None in ids:
-            new = {x for x, found in zip(pieces, ids, strict=True) if found is None}
-            if len(self.known) > REMEMBERED:
-                self.known, new = {}, set(pieces)
-            self.learn(list(new))
-            ids = map(self.known.__getitem__, pieces)
-        return b"".join(ids) + self.end
+        return self.encode_all(pa.array([text], pa.string()))[0].tobytes()
+
+
+def parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """`batch` in parts with about PART bytes of text in `column`; a longer text is a part of its own."""
+    sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy().astype(np.int64)
+    part = (np.cumsum(sizes) - sizes) // PART
+    edges = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), batch.num_rows]
+    for start, end in pairwise(edges):
+        yield batch.slice(start, end - start)
 
 
 @lru_cache(maxsize=1)
@@ -165,13 +216,12 @@ def write_tokens(
         name = f"tokens-{context.partitionId():06d}-{context.taskAttemptId()}.bin"
         sizes, keys, nulls = [], [], 0
         with store.open_output_stream(f"{path}/{name}") as out:
-            for batch in batches:
-                for key, text in zip(batch.column(0), batch.column(1), strict=True):
-                    ids = encoder.encode(text.as_py())
-                    sizes.append(len(ids) // encoder.kind.itemsize)
-                    nulls += not key.is_valid
-                    keys.append(key.as_py() or 0)
-                    out.write(ids)
+            for part in (x for batch in batches for x in parts(batch, 1)):
+                ids, counts = encoder.encode_all(part.column(1))
+                sizes += counts.tolist()
+                nulls += part.column(0).null_count
+                keys += part.column(0).fill_null(0).to_pylist()
+                out.write(ids.tobytes())
             ends = np.cumsum(np.array(sizes, np.uint64))
             total, marks = int(ends[-1]) if sizes else 0, Boundaries.of(ends)
             out.write(b"\0" * (-total * encoder.kind.itemsize % 8))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -234,6 +236,18 @@ def test_pieces_encoded_together_equal_whole_texts():
         assert ids == [*library.encode(text, add_special_tokens=False).ids, 2], text
 
 
+def test_texts_encoded_together_are_cut_at_words():
+    path, rng = tokens.default_tokenizer(), random.Random(3)
+    signs = [" ", " ", " ", "\n", "\t", "\x1c", "\u3000", "a", "the", "word", "word.", "5,", "'s", "?!", "\u00e9", "\u65e5", "\u0120"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(5000)] + ["One line.\n\nThe next paragraph, whole."]
+    encoder, library = tokens.Encoder(path, 2), Tokenizer.from_file(path)
+    ids, counts = encoder.encode_all(pa.array(texts))
+    for text, found in zip(texts, np.split(ids, np.cumsum(counts)[:-1]), strict=True):
+        assert found.tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], text
+    # An empty line does not keep the words of a text from being looked up one by one.
+    assert {" line.\n\nThe", " paragraph,"} <= encoder.known.keys()
+
+
 def test_an_encoder_forgets_rare_pieces():
     encoder = tokens.Encoder(tokens.default_tokenizer(), 2)
     for text in (" ".join(map(str, range(n, n + 50_000))) for n in range(0, 400_000, 50_000)):
