@@ -17,14 +17,14 @@ passages), their heads are looked up one by one in a second pass over these plac
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innsight.llm.frames import attach, checkpointed
+from innsight.llm.frames import checkpointed
 from innsight.llm.words import FACTOR, SLICE, mixed, powers
 
 #: Bytes of the shortest passage removed, and of an anchor.
@@ -33,6 +33,9 @@ PASSAGE, ANCHOR = 50, 20
 LONGEST = 32
 #: Rows that a task sorts into one array.
 BATCH = 1 << 17
+#: Rounds in which stretches are looked up, each for its share of the anchors. The texts are cut again in each, and
+#: only one round's stretches, which take more room than the texts, are on disk at a time.
+ROUNDS = 3
 #: Stands for the id of rows without one: after all others.
 LAST = 2**63 - 1
 
@@ -126,8 +129,8 @@ def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         yield [pa.chunked_array(c).to_numpy() for c in zip(*(b.columns for b in held), strict=True)]
 
 
-def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of texts (id, mark, bytes) as (anchor, stretch, id, place).
+def cut_texts(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
+    """Stretches of texts (id, mark, bytes) whose anchors have their `turn`, as (anchor, stretch, id, place).
 
     A stretch that an earlier document of the batch has is settled here: it goes out with a negative place and
     its own hash as anchor, so that no frequent passage meets in one task.
@@ -136,10 +139,12 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
             columns: list[list[np.ndarray]] = [[], [], [], []]
             for key, mark, text in zip(*part.to_pydict().values(), strict=True):
-                for anchors, whole, starts, sizes in stretches(np.frombuffer(text, np.uint8)):
+                for found in stretches(np.frombuffer(text, np.uint8)):
+                    own = found[0].view(np.uint64) % np.uint64(ROUNDS) == turn
+                    anchors, whole, starts, sizes = (x[own] for x in found)
                     for column, values in zip(columns, (anchors, whole, np.full(len(starts), key), pack(starts, sizes, mark)), strict=True):
                         column.append(values)
-            if columns[0]:
+            if any(map(len, columns[0])):
                 anchors, whole, keys, places = map(np.concatenate, columns)
                 order = np.lexsort((keys, whole))
                 fresh = np.append(True, np.diff(whole[order]) != 0)
@@ -246,8 +251,13 @@ def remove_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def in_order(df: DataFrame) -> DataFrame:
         return df.repartition("anchor").sortWithinPartitions("id")
 
-    cut = rows.select("id", "mark", "text").mapInArrow(cut_texts, "anchor long, stretch long, id long, place long")
-    looked_up = in_order(cut).mapInArrow(look_up_stretches, "id long, place long, anchor long")
+    def round_of(turn: int) -> DataFrame:
+        cut = rows.select("id", "mark", "text").mapInArrow(
+            lambda batches: cut_texts(batches, turn), "anchor long, stretch long, id long, place long"
+        )
+        return checkpointed(in_order(cut).mapInArrow(look_up_stretches, "id long, place long, anchor long"))
+
+    looked_up = reduce(DataFrame.union, map(round_of, range(ROUNDS)))
     text_mark = F.col("place").bitwiseAND(F.lit((1 << 26) - 1))
     by_text = looked_up.groupBy("id", text_mark.alias("mark")).agg(
         F.collect_list(F.when(F.col("anchor").isNull(), F.col("place"))).alias("known"),
@@ -260,7 +270,8 @@ def remove_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return (F.col("id") == F.col(key)) & (F.col("mark") == F.col(own))
 
     open_places = by_text.where(F.size("open") > 0).select(F.col("id").alias("open_id"), F.col("mark").alias("open_mark"), "open")
-    opened = attach(rows.select("id", "mark", "text"), open_places, same_text("open_id", "open_mark"), "inner")
+    # Lists of places can be as long as the texts, so they are never broadcast by their number.
+    opened = rows.select("id", "mark", "text").join(open_places, same_text("open_id", "open_mark"))
     pieces = opened.select("id", "text", "open.place", "open.anchor").mapInArrow(
         cut_places, "anchor long, id long, place long, piece binary"
     )
@@ -285,5 +296,5 @@ def remove_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
             )
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    found = attach(rows, runs, same_text("run_id", "run_mark")).select("doc_id", "text", "starts", "ends")
+    found = rows.join(runs, same_text("run_id", "run_mark"), "left").select("doc_id", "text", "starts", "ends")
     return found.mapInArrow(keep, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")

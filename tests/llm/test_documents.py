@@ -173,6 +173,17 @@ def test_passages_repeated_in_one_document(spark, size):
     assert removed_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)) == without_passages(rows)
 
 
+def test_each_round_cuts_its_share_of_the_stretches():
+    texts = pa.array([sentence(7, 2000).encode(), sentence(8, 2000).encode()], pa.binary())
+    batch = pa.RecordBatch.from_pydict({"id": pa.array([1, 2]), "mark": pa.array([0, 0]), "text": texts})
+    rounds = [[x for found in passages.cut_texts(iter([batch]), turn) for x in found.to_pylist()] for turn in range(passages.ROUNDS)]
+    places = sorted((r["id"], r["place"] >> 32, r["place"] >> 26 & 63) for found in rounds for r in found)
+    # Together the rounds hold every head of both texts once.
+    heads = [(key, start + i) for key, start, size in places for i in range(size)]
+    assert heads == [(key + 1, i) for key, text in enumerate(texts) for i in range(len(text.as_py()) - passages.PASSAGE + 1)]
+    assert max(map(len, rounds)) < 1.2 * len(places) / passages.ROUNDS
+
+
 def test_benchmark_items_are_found(spark, docs, nothing):
     items = spark.createDataFrame([(1, sentence(1, 30)), (2, sentence(9, 30)), (3, None), (4, "a b")], "item_id int, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, items).collect()}
