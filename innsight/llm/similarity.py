@@ -247,10 +247,11 @@ def compared(pairs: DataFrame, keyed: DataFrame, nodes: DataFrame, run: int, per
 def one_of_each(docs: DataFrame, run: int = 5, percent: int = 80) -> DataFrame:
     """One row of `docs` (with `doc_id` and `text`) for each component, the one with the smallest id."""
     found = similar_documents(docs, run, percent)
-    kept = found.where("key = first_key").groupBy(F.col("key").alias("__kept")).agg(F.count("*").alias("__rows"))
-    kept = checkpointed(kept)
-    key = row_key("doc_id", "text") == F.col("__kept")
-    once = attach(docs, kept.where("__rows = 1"), key, "left_semi")
+    # Mostly far fewer rows go than stay, so the texts are filtered by those that go.
+    others = found.groupBy(F.col("key").alias("__key"), (F.col("key") == F.col("first_key")).alias("__kept")).agg(F.count("*").alias("__rows"))
+    others = checkpointed(others.where("NOT __kept OR __rows > 1"))
+    key = row_key("doc_id", "text") == F.col("__key")
+    once = attach(docs, others, key, "left_anti")
     # Rows that agree in id and text share a key; of these, one is taken.
-    again = attach(docs, kept.where("__rows > 1"), key, "inner").dropDuplicates(["__kept"]).select(*docs.columns)
+    again = attach(docs, others.where("__kept"), key, "inner").dropDuplicates(["__key"]).select(*docs.columns)
     return once.union(again)

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innsight.llm.frames import attach, hashed_sample
+from innsight.llm.frames import attach, checkpointed, hashed_sample
 from innsight.llm.words import CODES, FACTOR, mixed, slices, starts_and_ends
 
 #: Size of the hashed feature table.
@@ -152,8 +153,18 @@ def toxicity_model(
     chosen = hashed_sample(known, label_column, id_column, SAMPLE)
     chosen = chosen.select(F.col(id_column).alias("__id"), F.col(label_column).alias("__label"))
     rows = attach(docs.select(id_column, text_column), chosen, F.col(id_column) == F.col("__id"), "inner")
-    texts, known_labels = rows.select(text_column, "__label").toArrow().columns
-    return train(texts.to_pylist(), known_labels.to_pylist())
+    rows = checkpointed(rows.select(text_column, "__label"))
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, known_labels = [], []
+        for batch in batches:
+            texts += batch.column(0).to_pylist()
+            known_labels += batch.column(1).to_pylist()
+        yield pa.RecordBatch.from_pydict({"weights": [train(texts, known_labels).tobytes()]})
+
+    # The sample is small enough for one task; the texts stay out of the driver's memory.
+    model = rows.coalesce(1).mapInArrow(trained, "weights binary").first()
+    return np.frombuffer(model.weights, np.float32) if model else train([], [])
 
 
 def toxicity(text: Column, weights: np.ndarray) -> Column:

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -159,6 +160,16 @@ def removed_passages(df):
     return sorted(((*r[:4], hashlib.sha256(r.kept).hexdigest()) for r in found), key=str)
 
 
+def test_texts_are_not_shuffled_to_drop_a_few_copies(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "attach", partial(similarity.attach, rows=20))
+    rows = [(i, sentence(100 + i % 60, 30)) for i in range(65)]
+    kept = similarity.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(60))
+
+
 def test_passages_match_brute_force(docs, nothing):
     assert removed_passages(docs) == without_passages(ROWS)
     assert passages.remove_passages(nothing).count() == 0

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import time
 
+import numpy as np
 import pytest
 
-from innsight.llm import queries
+from innsight.llm import queries, toxicity
 from innsight.llm.extraction import extract_text, main_text
 from innsight.llm.language import identify, train
 from innsight.llm.toxicity import judge
@@ -21,6 +23,15 @@ def test_toxic_documents_held_out(spark, data_root):
     assert found.where("predicted = toxic").count() >= 0.96 * found.count()
 
 
+def test_toxicity_is_learnt_outside_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: np.array([os.getpid(), len(texts), sum(labels)], np.float32))
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(9)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 3 // 2) for i in range(9)], "doc_id long, toxic int")
+    process, texts, toxic = toxicity.toxicity_model(docs, labels).tolist()
+    assert process != os.getpid()
+    assert (texts, toxic) == (9, 3)
+
+
 def test_languages_held_out(spark, data_root):
     tables = str(data_root / "sf0.01")
     found = queries.document_languages(spark, tables).where("held_out").join(queries.table(spark, tables, "documents"), "doc_id")
